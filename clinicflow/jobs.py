@@ -1,9 +1,10 @@
-"""Runnable jobs: each takes a SparkSession and the folder holding the hospital tables
-(``<name>.parquet`` per table) and returns the job's result as a DataFrame.
+"""Runnable jobs.
 
-Jobs that only read return lazy DataFrames. Jobs that write tables put them in a fresh
-folder below the session's shared storage root (see :mod:`clinicflow.storage`) and return
-what they wrote, read back from storage.
+Each job takes a SparkSession and the folder holding the hospital tables (one
+``<name>.parquet`` per table) and returns its result as a DataFrame. Jobs that only
+read return lazy DataFrames. Jobs that write put their tables in a fresh folder below
+the session's shared storage root (see :mod:`clinicflow.storage`) and return what they
+wrote, read back from storage.
 """
 
 from __future__ import annotations
@@ -11,14 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.functions.parsing import lenient_double
+from clinicflow.operators import quality as q
+from clinicflow.operators.cleaning import coerce_types, fill_defaults, latest_per_key, standardize_text
+from clinicflow.operators.features import add_age_band, add_time_features
+from clinicflow.plans import admissions as adm
+from clinicflow.plans import appointment_marts as marts
 from clinicflow.plans import appointments as appt
-from clinicflow.plans import gold
-from clinicflow.sources.tables import read_parquet_table
+from clinicflow.plans import billing, checks, doctors, facts, gold, patients, refresh
 from clinicflow.settings import APPOINTMENTS
+from clinicflow.sources.layers import LayerStore
+from clinicflow.sources.tables import HOSPITAL_TABLES, read_parquet_table
+from clinicflow.storage import fresh_location
+
+S = APPOINTMENTS
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_parquet_table(spark, tables_dir, name)
 
 
 def raw_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_parquet_table(spark, tables_dir, APPOINTMENTS.raw_table)
+    return table(spark, tables_dir, S.raw_table)
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,16 +44,373 @@ def completed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return appt.completed(silver(spark, tables_dir))
 
 
-def entity_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Doctor leaderboard over completed silver appointments."""
+def new_store(spark: SparkSession, purpose: str) -> LayerStore:
+    return LayerStore(spark, fresh_location(spark, purpose))
+
+
+# Cleaning steps, each shown on its own over the raw feed.
+
+def coerce_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed = appt.typed_rows(raw_appointments(spark, tables_dir))
+    return typed.select("_ingest_seq", "appointment_id", "bill_amount", "rating", "age", "wait_time_mins", "visit_date")
+
+
+def drop_invalid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_appointments(spark, tables_dir)
+    typed = coerce_types(raw, double_cols=("bill_amount",))
+    return appt.valid_rows(typed).select("_ingest_seq", "appointment_id", "doctor_id", "bill_amount")
+
+
+def fill_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed = coerce_types(raw_appointments(spark, tables_dir), double_cols=("rating",))
+    return fill_defaults(typed, S.fill_values).select("_ingest_seq", "rating", "tip_amount")
+
+
+def dedup_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_per_key(raw_appointments(spark, tables_dir), S.key, S.version_col)
+
+
+def standardize_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    std = standardize_text(raw_appointments(spark, tables_dir), S.title_cols, S.lower_cols)
+    return std.select("_ingest_seq", "department", "city", "status", "gender")
+
+
+def time_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed = coerce_types(raw_appointments(spark, tables_dir), ts_cols=S.ts_cols)
+    return add_time_features(typed, S.event_ts).select(
+        "_ingest_seq", "event_hour", "event_month", "event_date", "is_weekend", "time_of_day"
+    )
+
+
+def age_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed = coerce_types(raw_appointments(spark, tables_dir), int_cols=(S.age,))
+    return add_age_band(typed, S.age).select("_ingest_seq", "age", "age_group")
+
+
+def cleaning_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return appt.cleaning_funnel(raw_appointments(spark, tables_dir))
+
+
+def distinct_key_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.distinct_key_count(raw_appointments(spark, tables_dir), S.key)
+
+
+def duplicate_versions_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.duplicate_versions_report(raw_appointments(spark, tables_dir))
+
+
+# Gold marts.
+
+def entity_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.entity_kpis(completed(spark, tables_dir))
 
 
-def category_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Department summary over completed silver appointments."""
+def category_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.category_kpis(completed(spark, tables_dir))
 
 
-def daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily completed appointments and revenue with running total and trend."""
+def daily_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.daily_trends(completed(spark, tables_dir))
+
+
+# Appointment analytics.
+
+def patient_visit_summary_job(spark, tables_dir):
+    return marts.patient_visit_summary(silver(spark, tables_dir))
+
+
+def patient_demographics_job(spark, tables_dir):
+    return marts.patient_demographics(completed(spark, tables_dir))
+
+
+def city_department_matrix_job(spark, tables_dir):
+    return marts.city_department_matrix(completed(spark, tables_dir))
+
+
+def doctor_rating_trend_job(spark, tables_dir):
+    return marts.doctor_rating_trend(completed(spark, tables_dir))
+
+
+def patient_cohort_retention_job(spark, tables_dir):
+    return marts.patient_cohort_retention(completed(spark, tables_dir))
+
+
+def doctor_daily_workload_job(spark, tables_dir):
+    return marts.doctor_daily_workload(silver(spark, tables_dir))
+
+
+def no_show_rate_by_department_job(spark, tables_dir):
+    return marts.no_show_rate_by_department(silver(spark, tables_dir))
+
+
+def wait_time_by_department_job(spark, tables_dir):
+    return marts.wait_time_by_department(silver(spark, tables_dir))
+
+
+def wait_time_quantiles_job(spark, tables_dir):
+    return marts.wait_time_quantiles(silver(spark, tables_dir))
+
+
+def top_doctors_per_department_job(spark, tables_dir):
+    return marts.top_doctors_per_department(completed(spark, tables_dir))
+
+
+def late_arrivals_report_job(spark, tables_dir):
+    typed = coerce_types(raw_appointments(spark, tables_dir), ts_cols=S.ts_cols)
+    return marts.late_arrivals_report(typed)
+
+
+def monthly_department_revenue_job(spark, tables_dir):
+    return marts.monthly_department_revenue(completed(spark, tables_dir))
+
+
+def revenue_rollup_job(spark, tables_dir):
+    return marts.revenue_rollup(completed(spark, tables_dir))
+
+
+def treatment_trends_job(spark, tables_dir):
+    return marts.treatment_trends(completed(spark, tables_dir))
+
+
+def approx_total_patients_job(spark, tables_dir):
+    return marts.approx_total_patients(silver(spark, tables_dir))
+
+
+def total_patients_job(spark, tables_dir):
+    return marts.total_patients(table(spark, tables_dir, "patients"), silver(spark, tables_dir))
+
+
+# Admissions.
+
+def admissions_silver_job(spark, tables_dir):
+    """Cleaned admissions, written as the admissions silver table and read back."""
+    store = new_store(spark, "admissions")
+    store.write(adm.admissions_silver(table(spark, tables_dir, "admissions")), "silver", "admissions")
+    return store.read("silver", "admissions")
+
+
+def length_of_stay_by_department_job(spark, tables_dir):
+    return adm.length_of_stay_by_department(adm.admissions_silver(table(spark, tables_dir, "admissions")))
+
+
+def daily_bed_census_job(spark, tables_dir):
+    return adm.daily_bed_census(table(spark, tables_dir, "admissions"))
+
+
+def readmissions_30d_job(spark, tables_dir):
+    return adm.readmissions_30d(table(spark, tables_dir, "admissions"))
+
+
+def department_admissions_job(spark, tables_dir):
+    return adm.department_admissions(table(spark, tables_dir, "admissions"))
+
+
+def diagnosis_top_k_job(spark, tables_dir):
+    return adm.diagnosis_top_k(table(spark, tables_dir, "admissions"))
+
+
+# Billing.
+
+def billing_analysis_job(spark, tables_dir):
+    return billing.billing_analysis(table(spark, tables_dir, "invoices"))
+
+
+def outstanding_balance_by_patient_job(spark, tables_dir):
+    return billing.outstanding_balance_by_patient(table(spark, tables_dir, "invoices"))
+
+
+def appointment_invoice_reconciliation_job(spark, tables_dir):
+    return billing.appointment_invoice_reconciliation(silver(spark, tables_dir), table(spark, tables_dir, "invoices"))
+
+
+# Patients and doctors.
+
+def patient_dimension_job(spark, tables_dir):
+    """Current patient dimension, written as a silver table and read back."""
+    store = new_store(spark, "patients")
+    store.write(patients.patient_dimension(table(spark, tables_dir, "patients")), "silver", "patient_dimension")
+    return store.read("silver", "patient_dimension")
+
+
+def patient_history_scd2_job(spark, tables_dir):
+    """Patient version history, written as a silver table and read back."""
+    store = new_store(spark, "patients")
+    store.write(patients.patient_history_scd2(table(spark, tables_dir, "patients")), "silver", "patient_history")
+    return store.read("silver", "patient_history")
+
+
+def patient_record_linkage_job(spark, tables_dir):
+    return patients.patient_record_linkage(table(spark, tables_dir, "patients"))
+
+
+def doctor_dimension_job(spark, tables_dir):
+    """Doctor dimension with appointment counts, written as a silver table and read back."""
+    store = new_store(spark, "doctors")
+    dim = doctors.doctor_dimension(table(spark, tables_dir, "doctors"), silver(spark, tables_dir))
+    store.write(dim, "silver", "doctor_dimension")
+    return store.read("silver", "doctor_dimension")
+
+
+def doctor_performance_job(spark, tables_dir):
+    return doctors.doctor_performance(silver(spark, tables_dir), table(spark, tables_dir, "doctors"))
+
+
+def appointment_fact_job(spark, tables_dir):
+    """Appointment fact table, written to the gold layer and read back."""
+    pts = table(spark, tables_dir, "patients")
+    fact = facts.appointment_fact(
+        silver(spark, tables_dir),
+        table(spark, tables_dir, "doctors"),
+        patients.patient_dimension(pts),
+        patients.patient_record_linkage(pts),
+    )
+    store = new_store(spark, "facts")
+    store.write(fact, "gold", "appointment_fact")
+    return store.read("gold", "appointment_fact")
+
+
+# Quality reports.
+
+def hospital_tables(spark, tables_dir) -> dict[str, DataFrame]:
+    return {name: table(spark, tables_dir, name) for name in HOSPITAL_TABLES}
+
+
+def bronze_quality_report_job(spark, tables_dir):
+    return checks.bronze_quality_report(raw_appointments(spark, tables_dir))
+
+
+def silver_quality_report_job(spark, tables_dir):
+    return checks.silver_quality_report(silver(spark, tables_dir))
+
+
+def check_not_empty_job(spark, tables_dir):
+    return checks.check_not_empty(hospital_tables(spark, tables_dir))
+
+
+def null_profile_job(spark, tables_dir):
+    return checks.null_profile(raw_appointments(spark, tables_dir))
+
+
+def check_positive_job(spark, tables_dir):
+    t = hospital_tables(spark, tables_dir)
+    raw = t["raw_appointments"].select(lenient_double(F.col("bill_amount")).alias("bill_amount"))
+    cols = [("raw_appointments", raw, "bill_amount")] + [
+        (name, t[name], col) for name, col in checks.MONEY_COLUMNS if name != "raw_appointments"
+    ]
+    return checks.check_positive(cols)
+
+
+def check_unique_key_job(spark, tables_dir):
+    t = hospital_tables(spark, tables_dir)
+    return checks.check_unique_key([(name, t[name], col) for name, col in checks.UNIQUE_COLUMNS])
+
+
+def check_allowed_values_job(spark, tables_dir):
+    return checks.check_allowed_values(raw_appointments(spark, tables_dir), S.status, S.allowed_status)
+
+
+def orphan_references_job(spark, tables_dir):
+    return checks.orphan_references(hospital_tables(spark, tables_dir))
+
+
+def quality_gate_job(spark, tables_dir):
+    """Run the raw-appointment check suite as one gate and return the written report.
+
+    The report is written before the gate decides. This job returns the report whatever
+    the outcome; :func:`enforce_quality_gate` runs the same suite and raises
+    :class:`QualityGateError` naming the table when a check failed."""
+    report, _ = run_quality_gate(spark, tables_dir)
+    return report
+
+
+def run_quality_gate(spark, tables_dir):
+    raw = raw_appointments(spark, tables_dir)
+    typed = raw.withColumn("bill_amount", lenient_double(F.col("bill_amount")))
+    store = new_store(spark, "quality")
+    store.write(checks.silver_quality_report(typed), "gold", "raw_quality_report")
+    written = store.read("gold", "raw_quality_report")
+    try:
+        q.enforce(written.collect(), S.raw_table)
+        return written, None
+    except q.QualityGateError as err:
+        return written, err
+
+
+def enforce_quality_gate(spark, tables_dir):
+    """Like :func:`quality_gate_job`, but raises when a check failed."""
+    report, err = run_quality_gate(spark, tables_dir)
+    if err is not None:
+        raise err
+    return report
+
+
+def gold_consistency_check_job(spark, tables_dir):
+    slv = silver(spark, tables_dir)
+    done = appt.completed(slv)
+    ent = gold.entity_kpis(done).agg(F.coalesce(F.sum("total_records"), F.lit(0)).cast("long")).scalar()
+    cat = gold.category_kpis(done).agg(F.coalesce(F.sum("total_records"), F.lit(0)).cast("long")).scalar()
+    day = gold.daily_trends(done).agg(F.coalesce(F.sum("daily_records"), F.lit(0)).cast("long")).scalar()
+    base = done.agg(F.count(F.lit(1)).alias("completed_silver"))
+    out = base.select("completed_silver", ent.alias("entity_records"), cat.alias("category_records"), day.alias("daily_records"))
+    same = (
+        (F.col("completed_silver") == F.col("entity_records"))
+        & (F.col("completed_silver") == F.col("category_records"))
+        & (F.col("completed_silver") == F.col("daily_records"))
+    )
+    return out.withColumn("consistent", same)
+
+
+# Layer writes and the refresh.
+
+def bronze_landing_job(spark, tables_dir):
+    """Land raw appointments as bronze (gated) and return the stored bronze rows."""
+    store = new_store(spark, "refresh")
+    from clinicflow.run import RunContext
+
+    refresh.land_bronze(raw_appointments(spark, tables_dir), store, RunContext())
+    return store.read("bronze", S.bronze_table)
+
+
+def silver_appointments_job(spark, tables_dir):
+    """Land bronze, then clean, gate and publish silver; returns the published silver."""
+    from clinicflow.run import RunContext
+
+    store = new_store(spark, "refresh")
+    run = RunContext()
+    refresh.land_bronze(raw_appointments(spark, tables_dir), store, run)
+    refresh.publish_silver(store, run)
+    return store.read_current("silver", S.silver_table)
+
+
+def silver_quarantine_job(spark, tables_dir):
+    """Bronze rows silver does not keep, with the first rejection reason, written next
+    to silver and read back."""
+    store = new_store(spark, "refresh")
+    store.write(appt.quarantine_rows(raw_appointments(spark, tables_dir)), "silver", S.quarantine_table)
+    return store.read("silver", S.quarantine_table)
+
+
+def gold_publish_job(spark, tables_dir):
+    """Publish the three gold tables from silver; returns what each stored table holds."""
+    from clinicflow.run import RunContext
+
+    store = new_store(spark, "refresh")
+    run = RunContext()
+    refresh.land_bronze(raw_appointments(spark, tables_dir), store, run)
+    refresh.publish_silver(store, run)
+    refresh.publish_gold(store)
+    return refresh.gold_report(store)
+
+
+def full_refresh_job(spark, tables_dir):
+    """One full refresh into a fresh store; returns its audit row."""
+    return refresh.full_refresh(raw_appointments(spark, tables_dir), new_store(spark, "refresh"))
+
+
+def run_audit_job(spark, tables_dir):
+    """Two full refreshes of the same input into one store; returns the audit table."""
+    store = new_store(spark, "refresh")
+    raw = raw_appointments(spark, tables_dir)
+    refresh.full_refresh(raw, store)
+    refresh.full_refresh(raw, store)
+    return refresh.audit_rows(store)

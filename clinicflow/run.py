@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(microsecond=0)
+    return datetime.now(timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -19,3 +19,8 @@ class RunContext:
     @property
     def batch_id(self) -> str:
         return self.started.astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
+
+
+def version_tag(run: RunContext) -> str:
+    """Sortable folder tag of a run: start time to the microsecond, then the run id."""
+    return run.started.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "_" + run.run_id[:8]

@@ -7,6 +7,8 @@ existing managed-table folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,25 +71,70 @@ def ensure_namespace(spark: SparkSession, db: str, location: str | None = None)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{db}`{loc}")
 
 
+def observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, Observation]:
+    """``df`` instrumented to report a row count (``rows``) and any extra aggregate
+    metrics during the next action that runs over it."""
+    obs = Observation(f"{name}_{uuid.uuid4().hex}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *[m.alias(k) for k, m in metrics.items()]), obs
+
+
+def write_parquet(
+    df: DataFrame,
+    location: str,
+    mode: str = "overwrite",
+    partition_by: tuple[str, ...] = (),
+    **metrics,
+) -> dict:
+    """Write Parquet files at ``location``; return the rows written and any extra
+    metrics, observed during the write itself (no second pass over the data)."""
+    out, obs = observed(df, "write", **metrics)
+    writer = out.write.format("parquet").mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(location)
+    return {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
+
+
 def save_table(
     df: DataFrame,
     table: str,
     location: str,
     mode: str = "overwrite",
     partition_by: tuple[str, ...] = (),
-) -> int:
-    """Write ``df`` as the named table at ``location`` and return the rows written.
-
-    The row count is observed during the write itself, so no second pass over the data
-    is needed.
-    """
-    obs = Observation(f"rows_{table.replace('.', '_')}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.format("parquet").mode(mode).option("path", location)
+    **metrics,
+) -> dict:
+    """Write ``df`` as the named catalog table stored at ``location`` and return the rows
+    written (``rows``) plus any extra metrics, observed during the write."""
+    _claim_table(df.sparkSession, table, location)
+    out, obs = observed(df, "save", **metrics)
+    writer = out.write.format("parquet").mode(mode).option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
-    return int(obs.get.get("rows", 0))
+    return {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
+
+
+def _table_location(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def _same_location(a: str, b: str) -> bool:
+    strip = lambda p: p.replace("file:///", "/").replace("file:/", "/").rstrip("/")
+    return strip(a) == strip(b)
+
+
+def _claim_table(spark: SparkSession, table: str, location: str) -> None:
+    """Point the catalog name at ``location``: an entry for the same name at another
+    location (from an earlier store) is dropped from the catalog. Tables here are
+    external, so dropping the entry leaves its files in place."""
+    current = _table_location(spark, table)
+    if current is not None and not _same_location(current, location):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
