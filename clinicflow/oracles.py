@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
 
-Each ``.sql`` file in ``clinicflow/sql`` is named for the job it states. Files may use
+Each ``.sql`` file in ``clinicflow/sql`` is named for the job it states (``_silver.sql``
+is a shared building block). Files may use
 ``{silver}`` and ``{completed}``, replaced by the silver appointments query, so each
 statement reads only the raw tables, registered as views under their own names.
 """
@@ -19,10 +20,12 @@ def _read(name: str) -> str:
 def oracle_queries() -> dict[str, str]:
     if not SQL_DIR.exists():
         return {}
-    silver = _read("silver_appointments") if (SQL_DIR / "silver_appointments.sql").exists() else ""
+    silver = _read("_silver")
     completed = f"(SELECT * FROM ({silver}) WHERE status = 'completed')"
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
+        if path.stem.startswith("_"):
+            continue
         text = path.read_text()
         out[path.stem] = text.replace("{silver}", f"({silver})").replace("{completed}", completed)
     return out
