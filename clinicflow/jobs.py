@@ -414,3 +414,67 @@ def run_audit_job(spark, tables_dir):
     refresh.full_refresh(raw, store)
     refresh.full_refresh(raw, store)
     return refresh.audit_rows(store)
+
+
+def appointment_change_merge_job(spark, tables_dir):
+    """Silver appointments with the change feed applied, written as a new silver version
+    and read back."""
+    from clinicflow.plans import changes
+    from clinicflow.run import RunContext, version_tag
+
+    changed = changes.apply_changes(
+        silver(spark, tables_dir), changes.change_summary(table(spark, tables_dir, "appointment_changes"))
+    )
+    store = new_store(spark, "changes")
+    version = version_tag(RunContext())
+    store.write_version(changed, "silver", "appointments_merged", version)
+    store.publish_version("silver", "appointments_merged", version)
+    return store.read_current("silver", "appointments_merged")
+
+
+def raw_schema_check_job(spark, tables_dir):
+    """Validate the raw feed's columns and types; raises naming any unacceptable column."""
+    from clinicflow.plans.storage_jobs import check_schema
+
+    return check_schema(spark, raw_appointments(spark, tables_dir).schema)
+
+
+def table_roundtrip_job(spark, tables_dir):
+    """Write silver as a named table at an explicit location, read it back, and rewrite
+    it from a new session; returns one row of findings."""
+    from clinicflow.plans.storage_jobs import table_roundtrip
+
+    store = new_store(spark, "roundtrip")
+    store.ensure_namespaces()
+    return table_roundtrip(
+        lambda session: silver(session, tables_dir),
+        spark,
+        store.name("silver", "appointments_roundtrip"),
+        store.location("silver", "appointments_roundtrip"),
+    )
+
+
+def silver_month_export_job(spark, tables_dir):
+    """Export silver partitioned by visit month and read it back."""
+    from clinicflow.plans.storage_jobs import export_by_month, read_month_export
+
+    location = fresh_location(spark, "exports") + "/appointments_by_month"
+    slv = silver(spark, tables_dir)
+    export_by_month(slv, location)
+    schema = slv.withColumn("visit_month", F.date_format("event_date", "yyyy-MM")).schema
+    back = read_month_export(spark, location, schema)
+    return back.select("appointment_id", "visit_month", "bill_amount", "status")
+
+
+def sql_analytics_job(spark, tables_dir):
+    """A full refresh, then the department scorecard in SQL over its catalog tables."""
+    from clinicflow.plans.sql_analytics import department_scorecard
+
+    store = new_store(spark, "refresh")
+    refresh.full_refresh(raw_appointments(spark, tables_dir), store)
+    return department_scorecard(
+        spark,
+        store.name("bronze", S.bronze_table),
+        store.name("silver", S.silver_table),
+        store.name("gold", S.entity_table),
+    )
