@@ -9,14 +9,15 @@ the current version again from the folder names.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.settings import APPOINTMENTS, PipelineSettings
 from clinicflow.sources.tables import ensure_namespace, save_table, write_parquet
-from clinicflow.storage import local_path
+from clinicflow.storage import exists as _exists
+from clinicflow.storage import list_dirs as _list_dirs
+from clinicflow.storage import touch as _touch
 
 CURRENT_MARKER = "_PUBLISHED"
 
@@ -85,40 +86,3 @@ class LayerStore:
         name = self.name(layer, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, path=loc, source="parquet")
-
-
-def _fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    lp = local_path(location)
-    if lp is not None:
-        return os.path.exists(lp)
-    path, fs = _fs(spark, location)
-    return bool(fs.exists(path))
-
-
-def _touch(spark: SparkSession, location: str) -> None:
-    lp = local_path(location)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        with open(lp, "w"):
-            pass
-        return
-    path, fs = _fs(spark, location)
-    fs.create(path, True).close()
-
-
-def _list_dirs(spark: SparkSession, location: str) -> list[str]:
-    lp = local_path(location)
-    if lp is not None:
-        if not os.path.isdir(lp):
-            return []
-        return [d for d in os.listdir(lp) if os.path.isdir(os.path.join(lp, d))]
-    path, fs = _fs(spark, location)
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]

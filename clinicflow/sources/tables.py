@@ -44,11 +44,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
         .option("multiLine", True)
         .option("escape", '"')
     )
-    if schema is None:
-        reader = reader.option("inferSchema", True).option("samplingRatio", 1.0)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    df = reader.option("inferSchema", True).option("samplingRatio", 1.0).csv(path)
+    # Whole numbers are read as 64-bit ids and counts whatever their range.
+    widen = {f.name: F.col(f.name).cast("bigint") for f in df.schema if f.dataType.simpleString() in ("int", "smallint", "tinyint")}
+    return df.withColumns(widen) if widen else df
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -62,6 +63,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("emptyValue", "")
         .csv(path)
     )
 

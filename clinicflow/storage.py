@@ -57,11 +57,38 @@ def local_path(location: str) -> str | None:
     return location
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    path = local_path(location)
-    if path is not None:
-        return os.path.exists(path)
+def _fs(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(location)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    lp = local_path(location)
+    if lp is not None:
+        return os.path.exists(lp)
+    path, fs = _fs(spark, location)
+    return bool(fs.exists(path))
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    lp = local_path(location)
+    if lp is not None:
+        os.makedirs(os.path.dirname(lp), exist_ok=True)
+        with open(lp, "w"):
+            pass
+        return
+    path, fs = _fs(spark, location)
+    fs.create(path, True).close()
+
+
+def list_dirs(spark: SparkSession, location: str) -> list[str]:
+    lp = local_path(location)
+    if lp is not None:
+        if not os.path.isdir(lp):
+            return []
+        return [d for d in os.listdir(lp) if os.path.isdir(os.path.join(lp, d))]
+    path, fs = _fs(spark, location)
+    if not fs.exists(path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]

@@ -1,0 +1,44 @@
+"""Continuous application of the appointment change feed.
+
+The stream keeps one change summary per appointment in Spark's state store (the same
+summary as the batch merge, see :mod:`clinicflow.plans.changes`). Each micro-batch emits
+the summaries of the appointments it touched, written to a folder per batch id. Because
+a summary is a set of maxima, combining all emitted summaries gives the same result
+whatever the arrival order, re-deliveries or restarts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from clinicflow.plans.changes import apply_changes, change_summary, merge_summaries
+
+
+def merge_stream(
+    spark: SparkSession,
+    source: str,
+    schema,
+    target: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    summary = change_summary(stream)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/micro_batch={batch_id:06d}")
+
+    return (
+        summary.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def merged_silver(spark: SparkSession, silver: DataFrame, target: str) -> DataFrame:
+    """Silver with every change emitted so far applied."""
+    emitted = spark.read.parquet(target).drop("micro_batch")
+    return apply_changes(silver, merge_summaries(emitted))

@@ -1,0 +1,118 @@
+"""Continuously maintained daily completed appointments and revenue.
+
+Arriving records are typed and validated by the silver rules. Spark's state store keeps,
+per appointment, the contribution of its current version (highest ingestion sequence
+among valid rows): day, whether it is completed, and the amount. When a newer version
+arrives the job emits a retraction of the old contribution and the new one, so the daily
+table is updated from the batch's changes alone. The daily table holds one row per day,
+so rewriting it per micro-batch costs the number of days, not the number of records.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from clinicflow.plans import appointments as appt
+from clinicflow.storage import list_dirs
+
+SCALE = 10_000  # amounts are kept as integer ten-thousandths, exact for up to four decimals
+STATE_SCHEMA = "seq long, event_date date, completed boolean, amount long"
+DELTA_SCHEMA = "event_date date, records long, amount long"
+
+
+def contributions(raw: DataFrame) -> DataFrame:
+    """Valid typed rows reduced to what a version contributes to the daily totals."""
+    valid = appt.valid_rows(appt.typed_rows(raw))
+    return valid.select(
+        "appointment_id",
+        F.col("_ingest_seq").alias("seq"),
+        F.to_date("visit_date").alias("event_date"),
+        F.coalesce(F.lower(F.trim("status")) == "completed", F.lit(False)).alias("completed"),
+        F.round(F.col("bill_amount") * SCALE).cast("long").alias("amount"),
+    )
+
+
+def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.loc[rows["seq"].idxmax()]
+    old = state.get if state.exists else None
+    out = []
+    if old is None or int(best["seq"]) > int(old[0]):
+        if old is not None and old[2]:
+            out.append((old[1], -1, -int(old[3])))
+        date = best["event_date"]
+        date = None if pd.isna(date) else date
+        if bool(best["completed"]):
+            out.append((date, 1, int(best["amount"])))
+        state.update((int(best["seq"]), date, bool(best["completed"]), int(best["amount"])))
+    yield pd.DataFrame(out, columns=["event_date", "records", "amount"])
+
+
+def _ship_by_value() -> None:
+    """Send the state function to executors by value, so they need only pandas and not
+    this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def revenue_stream(
+    spark: SparkSession,
+    source: str,
+    schema,
+    target: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    _ship_by_value()
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    deltas = contributions(stream).groupBy("appointment_id").applyInPandasWithState(
+        _step, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        previous = latest_daily(spark, target, before=batch_id)
+        change = batch.groupBy("event_date").agg(F.sum("records").alias("records"), F.sum("amount").alias("amount"))
+        combined = change if previous is None else previous.unionByName(change)
+        daily = (
+            combined.groupBy("event_date")
+            .agg(F.sum("records").cast("long").alias("records"), F.sum("amount").cast("long").alias("amount"))
+            .where(F.col("records") != 0)
+        )
+        daily.coalesce(1).write.mode("overwrite").parquet(f"{target}/version={batch_id:09d}")
+
+    return (
+        deltas.writeStream.outputMode("append")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def latest_daily(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    versions = sorted(
+        int(v.split("=", 1)[1]) for v in list_dirs(spark, target) if v.startswith("version=")
+    )
+    if before is not None:
+        versions = [v for v in versions if v < before]
+    if not versions:
+        return None
+    return spark.read.schema(DELTA_SCHEMA).parquet(f"{target}/version={versions[-1]:09d}")
+
+
+def daily_revenue(spark: SparkSession, target: str) -> DataFrame:
+    """The current daily table: records and revenue rounded to 2 places per day."""
+    daily = latest_daily(spark, target)
+    if daily is None:
+        return spark.createDataFrame([], "event_date date, daily_records long, daily_revenue double")
+    revenue = F.round(F.col("amount").cast("decimal(38,0)") / F.lit(SCALE), 2).cast("double")
+    return daily.select("event_date", F.col("records").alias("daily_records"), revenue.alias("daily_revenue"))
