@@ -55,13 +55,31 @@ def valid_rows(typed: DataFrame, settings: PipelineSettings = APPOINTMENTS) -> D
 
 
 def silver_rows(bronze: DataFrame, settings: PipelineSettings = APPOINTMENTS) -> DataFrame:
-    """Clean bronze rows into silver: one row per key."""
+    """Clean bronze rows into silver: one row per key.
+
+    Only the columns the validity rule needs are typed before deduplication; typing the
+    other columns, imputation, standardisation and features are row-local, so they run
+    after the deduplication shuffle, on kept rows only and spread over its partitions.
+    The result equals applying every step in the order above.
+    """
     s = settings
-    typed = typed_rows(bronze, s)
-    valid = valid_rows(typed, s)
-    filled = fill_defaults(valid, s.fill_values)
-    latest = latest_per_key(filled, s.key, s.version_col)
-    standard = standardize_text(latest, s.title_cols, s.lower_cols)
+    rule_cols = set(s.required_cols) | set(s.positive_cols)
+    first = coerce_types(
+        bronze,
+        [c for c in s.double_cols if c in rule_cols],
+        [c for c in s.int_cols if c in rule_cols],
+        [c for c in s.ts_cols if c in rule_cols],
+    )
+    valid = valid_rows(first, s)
+    latest = latest_per_key(valid, s.key, s.version_col)
+    typed = coerce_types(
+        latest,
+        [c for c in s.double_cols if c not in rule_cols],
+        [c for c in s.int_cols if c not in rule_cols],
+        [c for c in s.ts_cols if c not in rule_cols],
+    )
+    filled = fill_defaults(typed, s.fill_values)
+    standard = standardize_text(filled, s.title_cols, s.lower_cols)
     return add_derived(standard, s.event_ts, s.age)
 
 
