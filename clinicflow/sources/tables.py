@@ -61,6 +61,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")
