@@ -38,11 +38,13 @@ def category_kpis(completed: DataFrame, settings: PipelineSettings = APPOINTMENT
     """Per category (NULL its own row): records, revenue rounded to whole units (kept as
     double) and mean amount. Read it by ``total_revenue`` descending."""
     s = settings
-    return completed.groupBy(s.category).agg(
+    summary = completed.groupBy(s.category).agg(
         F.count(F.lit(1)).alias("total_records"),
         rounded_sum(s.measure, 0).alias("total_revenue"),
         exact_mean(s.measure, 2).alias("avg_amount"),
     )
+    # Sorted for readers; ties by category. This sorts aggregated rows only.
+    return summary.orderBy(F.col("total_revenue").desc(), F.col(s.category).asc_nulls_first())
 
 
 def daily_totals(completed: DataFrame, settings: PipelineSettings = APPOINTMENTS, within: tuple[str, ...] = ()) -> DataFrame:
@@ -59,4 +61,7 @@ def daily_trends(completed: DataFrame, settings: PipelineSettings = APPOINTMENTS
     them runs in one task over aggregated rows only."""
     daily = daily_totals(completed, settings)
     out = add_trend(daily, "event_date", "daily_revenue")
-    return out.select("event_date", "daily_records", "daily_revenue", "running_total", "prev", "trend")
+    # The window already leaves one partition ordered by date, so this sort is free.
+    return out.select("event_date", "daily_records", "daily_revenue", "running_total", "prev", "trend").orderBy(
+        F.col("event_date").asc_nulls_first()
+    )
