@@ -87,23 +87,44 @@ def daily_bed_census(admissions: DataFrame, through: dt.date = CENSUS_THROUGH) -
 def readmissions_30d(admissions: DataFrame, window_hours: int = READMISSION_WINDOW_HOURS) -> DataFrame:
     """For each completed stay, the patient's next admission within the window.
 
-    Admissions and discharges of a patient are merged into one time-ordered stream; the
-    next admission after a discharge is the nearest admission ahead of it in that order,
-    found by a running ``last(..., ignorenulls)`` over the reversed stream. This is linear
-    per patient and never pairs a stay with every other stay of the patient."""
+    Admissions and discharges are merged into one time-ordered stream; the next admission
+    after a discharge is the nearest admission ahead of it, found by a running
+    ``last(..., ignorenulls)`` over the reversed stream. The stream is cut into buckets of
+    one window length per patient: a discharge in bucket b can only be followed, within
+    the window, by an admission in bucket b or b + 1, so each admission is placed in its
+    own bucket and the one before it. Work per window partition is then bounded by two
+    buckets of one patient's history, however many stays that patient has, and no stay
+    is ever paired with every other stay of the patient.
+    """
+    width = window_hours * 3600 * 1_000_000
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+    def bucket_of(ts):
+        # Wall-clock microseconds since 1970, so buckets do not move with the session zone.
+        return F.floor(F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz")) / width).cast("long")
+
     adm = admissions.select(
         "patient_id",
         F.col("admitted_at").alias("t"),
         F.lit(0).alias("kind"),
         F.col("admission_id").alias("aid"),
+        F.explode(F.array(bucket_of(F.col("admitted_at")), bucket_of(F.col("admitted_at")) - 1)).alias("bucket"),
     )
     index = admissions.where(F.col("discharged_at").isNotNull() & (F.col("discharged_at") >= F.col("admitted_at")))
-    q = index.select("patient_id", F.col("discharged_at").alias("t"), F.lit(1).alias("kind"), F.col("admission_id").alias("aid"))
+    q = index.select(
+        "patient_id",
+        F.col("discharged_at").alias("t"),
+        F.lit(1).alias("kind"),
+        F.col("admission_id").alias("aid"),
+        bucket_of(F.col("discharged_at")).alias("bucket"),
+    )
     stream = adm.unionByName(q)
     # Reverse of ascending (t, kind, aid): an admission at the discharge instant sorts
     # before the discharge ascending, so it is not 'after' it.
-    w = Window.partitionBy("patient_id").orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("aid").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    w = (
+        Window.partitionBy("patient_id", "bucket")
+        .orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("aid").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     nxt = F.last(F.when(F.col("kind") == 0, F.struct(F.col("t").alias("t"), F.col("aid").alias("aid"))), ignorenulls=True).over(w)
     found = stream.withColumn("nxt", nxt).where(F.col("kind") == 1)

@@ -136,7 +136,8 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """References that match no row of their target, per ``table.column``.
 
     Each reference column is first counted per value, so a hot value becomes one row
-    before the anti join against the target's distinct keys."""
+    before it is matched against the target's distinct keys; one left join and one
+    aggregation then give checked rows, orphan rows and orphan values."""
     frames = []
     for table, column, target, target_col in REFERENCES:
         refs = (
@@ -145,19 +146,14 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
             .groupBy(F.col(column).alias("v"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        keys = tables[target].select(F.col(target_col).alias("v")).distinct()
-        orphans = refs.join(keys, "v", "left_anti")
-        checked = refs.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked_rows"))
-        lost = orphans.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_values"),
-        )
+        keys = tables[target].select(F.col(target_col).alias("v")).distinct().withColumn("found", F.lit(True))
+        matched = refs.join(keys, "v", "left")
+        orphan = F.col("found").isNull()
         frames.append(
-            checked.select(
-                F.lit(f"{table}.{column}").alias("reference"),
-                "checked_rows",
-                lost.select("orphan_rows").scalar().alias("orphan_rows"),
-                lost.select("orphan_values").scalar().alias("orphan_values"),
-            )
+            matched.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked_rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_values"),
+            ).select(F.lit(f"{table}.{column}").alias("reference"), "checked_rows", "orphan_rows", "orphan_values")
         )
     return _union(frames)
