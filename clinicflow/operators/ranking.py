@@ -4,7 +4,8 @@ A rank within groups is a partitioned window. A rank over a whole table would, a
 plain window, move every row into one task; here the value range is cut into buckets at
 approximate quantiles, each bucket is ranked in its own task, and the bucket's offset
 (the rows in all higher buckets, a table of at most ``buckets + 1`` rows) is added back.
-Equal values always share a bucket, so ties keep one rank and leave a gap.
+Equal values always share a bucket, so ties keep one rank and leave a gap. The ranked
+input is checkpointed first, so it is computed once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicflow.storage import ensure_checkpoint_dir
+
 
 def rank_desc(
     df: DataFrame,
@@ -29,6 +32,11 @@ def rank_desc(
         return df.withColumn(out_col, F.rank().over(Window.partitionBy(*within).orderBy(order)))
 
     spark = df.sparkSession
+    # The input is read three times (cut points, bucket sizes, ranks). Checkpointing it to
+    # the shared checkpoint folder computes it once, e.g. the per-doctor aggregate over the
+    # whole silver table, and cuts the lineage the three readers would otherwise repeat.
+    ensure_checkpoint_dir(spark)
+    df = df.checkpoint(eager=True)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = max(1, n)
     probs = [i / n for i in range(1, n)]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+"""DuckDB statements of what some jobs return, used by the tests as independent checks.
 
 Each ``.sql`` file in ``clinicflow/sql`` is named for the job it states (``_silver.sql``
 is a shared building block). Files may use

@@ -4,5 +4,5 @@ SELECT admission_id, patient_id, doctor_id,
   ward, lower(trim(admission_type, ' ')) AS admission_type, admitted_at, discharged_at,
   discharged_at IS NULL AS is_open,
   coalesce(discharged_at < admitted_at, false) AS invalid_stay,
-  CASE WHEN discharged_at >= admitted_at THEN (epoch_us(discharged_at) - epoch_us(admitted_at)) / 86400000000.0 END AS stay_days
+  CASE WHEN discharged_at >= admitted_at THEN CAST(epoch_us(discharged_at) - epoch_us(admitted_at) AS DOUBLE) / 86400000000 END AS stay_days
 FROM admissions

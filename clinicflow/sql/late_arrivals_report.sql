@@ -10,6 +10,6 @@ WITH t AS (
 SELECT month, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE us > 86400000000) AS BIGINT) AS late_rows,
        CAST((2 * count(*) FILTER (WHERE us > 86400000000) * 10000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 AS late_share,
-       max(us) / 86400000000.0 AS max_delay_days,
+       CAST(max(us) AS DOUBLE) / 86400000000 AS max_delay_days,
        CAST(count(*) FILTER (WHERE us < 0) AS BIGINT) AS early_rows
 FROM d GROUP BY month

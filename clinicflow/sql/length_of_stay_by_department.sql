@@ -11,5 +11,5 @@ SELECT department, CAST(count(*) AS BIGINT) AS admissions,
        CASE WHEN count(us) > 0 THEN
          CAST((2 * CAST(sum(us) AS HUGEINT) * 100 + 86400000000 * count(us)) // (2 * 86400000000 * count(us)) AS DOUBLE) / 100
        END AS avg_stay_days,
-       max(us) / 86400000000.0 AS max_stay_days
+       CAST(max(us) AS DOUBLE) / 86400000000 AS max_stay_days
 FROM a GROUP BY department

@@ -10,5 +10,5 @@ WITH idx AS (
    AND a.admitted_at > i.discharged_at AND a.admitted_at <= i.discharged_at + INTERVAL 720 HOUR
 )
 SELECT i.admission_id, i.patient_id, c.next_id IS NOT NULL AS readmitted, c.next_id AS next_admission_id,
-       (epoch_us(c.admitted_at) - epoch_us(i.discharged_at)) / 86400000000.0 AS gap_days
+       CAST(epoch_us(c.admitted_at) - epoch_us(i.discharged_at) AS DOUBLE) / 86400000000 AS gap_days
 FROM idx i LEFT JOIN cand c ON c.admission_id = i.admission_id AND c.rn = 1
