@@ -345,19 +345,24 @@ def enforce_quality_gate(spark, tables_dir):
 
 
 def gold_consistency_check_job(spark, tables_dir):
-    slv = silver(spark, tables_dir)
-    done = appt.completed(slv)
-    ent = gold.entity_kpis(done).agg(F.coalesce(F.sum("total_records"), F.lit(0)).cast("long")).scalar()
-    cat = gold.category_kpis(done).agg(F.coalesce(F.sum("total_records"), F.lit(0)).cast("long")).scalar()
-    day = gold.daily_trends(done).agg(F.coalesce(F.sum("daily_records"), F.lit(0)).cast("long")).scalar()
-    base = done.agg(F.count(F.lit(1)).alias("completed_silver"))
-    out = base.select("completed_silver", ent.alias("entity_records"), cat.alias("category_records"), day.alias("daily_records"))
+    """Completed silver rows against the record totals of the three gold marts, built in
+    one plan so the silver computation is shared by all four branches."""
+    done = appt.completed(silver(spark, tables_dir))
+    parts = [
+        done.select(F.lit("completed_silver").alias("k"), F.lit(1).cast("long").alias("n")),
+        gold.entity_kpis(done).select(F.lit("entity_records").alias("k"), F.col("total_records").alias("n")),
+        gold.category_kpis(done).select(F.lit("category_records").alias("k"), F.col("total_records").alias("n")),
+        gold.daily_trends(done).select(F.lit("daily_records").alias("k"), F.col("daily_records").alias("n")),
+    ]
+    totals = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    names = ("completed_silver", "entity_records", "category_records", "daily_records")
+    row = totals.agg(*[F.coalesce(F.sum(F.when(F.col("k") == k, F.col("n"))), F.lit(0)).cast("long").alias(k) for k in names])
     same = (
         (F.col("completed_silver") == F.col("entity_records"))
         & (F.col("completed_silver") == F.col("category_records"))
         & (F.col("completed_silver") == F.col("daily_records"))
     )
-    return out.withColumn("consistent", same)
+    return row.withColumn("consistent", same)
 
 
 # Layer writes and the refresh.

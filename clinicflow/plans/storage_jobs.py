@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicflow.sources.tables import save_table
+from clinicflow.sources.tables import save_table, write_parquet
 
 # Required raw columns and the type families each may arrive as.
 REQUIRED_RAW_COLUMNS = (
@@ -96,12 +96,13 @@ def table_roundtrip(build, spark: SparkSession, table: str, location: str) -> Da
 
 def export_by_month(silver: DataFrame, location: str) -> int:
     """Replace ``location`` with silver partitioned by ``visit_month`` (yyyy-MM of the
-    event date; NULL dates in their own partition). Rows are clustered by month before
-    the write so each task writes few files."""
-    out = silver.withColumn("visit_month", F.date_format("event_date", "yyyy-MM"))
-    out = out.repartition("visit_month")
-    from clinicflow.sources.tables import write_parquet
+    event date; NULL dates in their own partition).
 
+    Rows are rebalanced by month before the write: each task writes few files, and
+    adaptive execution splits a month holding a large share of rows across several tasks
+    instead of giving it to one."""
+    out = silver.withColumn("visit_month", F.date_format("event_date", "yyyy-MM"))
+    out = out.hint("rebalance", "visit_month")
     return write_parquet(out, location, "overwrite", ("visit_month",))["rows"]
 
 
