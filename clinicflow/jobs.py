@@ -483,3 +483,13 @@ def sql_analytics_job(spark, tables_dir):
         store.name("silver", S.silver_table),
         store.name("gold", S.entity_table),
     )
+
+
+def invoice_aging_job(spark, tables_dir):
+    """Open invoice balances by currency and age bucket."""
+    return billing.invoice_aging(table(spark, tables_dir, "invoices"))
+
+
+def ward_occupancy_job(spark, tables_dir):
+    """Daily admissions, discharges and occupied beds per ward."""
+    return adm.ward_occupancy(table(spark, tables_dir, "admissions"))

@@ -167,3 +167,31 @@ def diagnosis_top_k(admissions: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("position") <= k)
         .select("department", "position", "diagnosis_code", "admissions")
     )
+
+
+def ward_occupancy(admissions: DataFrame, through: dt.date = CENSUS_THROUGH) -> DataFrame:
+    """Per ward and calendar day, from the ward's first admission through ``through``:
+    admissions, discharges and patients in the ward at the end of the day. Each ward gets
+    its own calendar (no ward-by-day cross product), and the running difference runs per
+    ward over days only."""
+    valid = admissions.where(~F.coalesce(F.col("discharged_at") < F.col("admitted_at"), F.lit(False)))
+    events = valid.select("ward", F.to_date("admitted_at").alias("day"), F.lit(1).alias("a"), F.lit(0).alias("d")).unionByName(
+        valid.where(F.col("discharged_at").isNotNull()).select(
+            "ward", F.to_date("discharged_at").alias("day"), F.lit(0).alias("a"), F.lit(1).alias("d")
+        )
+    )
+    per_day = events.groupBy("ward", "day").agg(
+        F.sum("a").cast("long").alias("admitted"), F.sum("d").cast("long").alias("discharged")
+    )
+    calendar = valid.groupBy("ward").agg(F.min(F.to_date("admitted_at")).alias("first")).select(
+        "ward", F.explode(F.sequence(F.col("first"), F.lit(through))).alias("day")
+    )
+    joined = calendar.join(per_day, ["ward", "day"], "left").fillna(0, ["admitted", "discharged"])
+    w = Window.partitionBy("ward").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(
+        "ward",
+        "day",
+        "admitted",
+        "discharged",
+        (F.sum("admitted").over(w) - F.sum("discharged").over(w)).cast("long").alias("occupied"),
+    )

@@ -82,3 +82,30 @@ def appointment_invoice_reconciliation(silver: DataFrame, invoices: DataFrame) -
         F.coalesce(F.col("invoice_count"), F.lit(0)).alias("invoice_count"),
         state.alias("state"),
     )
+
+
+# Age buckets of open balances, in days since issue: label, lowest day, highest day.
+AGING_BUCKETS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90))
+AGING_OLDEST = "over_90"
+
+
+def invoice_aging(invoices: DataFrame) -> DataFrame:
+    """Open and partially paid balances per currency and age bucket, aged from the latest
+    issue date in the data (so the report is reproducible for a given snapshot)."""
+    live = live_invoices(invoices)
+    as_of = live.select(F.max(F.to_date("issued_at"))).scalar()
+    open_rows = live.where(lower_trim("status").isin("open", "partially_paid"))
+    age = F.datediff(as_of, F.to_date("issued_at"))
+    bucket = None
+    for label, lo, hi in AGING_BUCKETS:
+        cond = age.between(lo, hi)
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    bucket = bucket.otherwise(AGING_OLDEST)
+    outstanding = as_money("amount") - F.coalesce(as_money("insurer_paid"), F.lit(0)) - F.coalesce(
+        as_money("patient_paid"), F.lit(0)
+    )
+    return open_rows.groupBy(upper_trim("currency").alias("currency"), bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        rounded(F.sum(outstanding), 2).alias("outstanding"),
+        F.max(age).alias("oldest_days"),
+    )
