@@ -19,10 +19,6 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _is_text(col: Column) -> Column:
-    return col.isNotNull()
-
-
 def lenient_double(col: Column | str, source_type: str = "string") -> Column:
     """Text to double: decimal text with surrounding spaces, or ``NaN``; else NULL.
 
