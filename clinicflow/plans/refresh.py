@@ -1,10 +1,11 @@
 """The nightly full refresh: bronze landing, silver publishing and gold publishing with
 quality gates between layers, and one audit row per run.
 
-A run issues seven Spark actions and reads the raw table once: the bronze write (its row
+A run issues eight Spark actions and reads the raw table once: the bronze write (its row
 and NULL-key counts are observed during the write and feed the bronze gate), the silver
-version write, the silver gate (one aggregation over the written version), three gold
-writes, and the audit append. Silver and gold read the stored layer below them, never
+version write, the silver gate (one aggregation over the written version), the checkpoint
+of the per-doctor aggregate the leaderboard rank reads, three gold writes, and the audit
+append. Silver and gold read the stored layer below them, never
 the raw input again.
 """
 
