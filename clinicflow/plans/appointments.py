@@ -8,7 +8,7 @@ a newer invalid one. Nothing here runs a Spark job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.parsing import lenient_double, positive_finite
@@ -102,32 +102,43 @@ def rejection_reason(settings: PipelineSettings = APPOINTMENTS):
     return expr
 
 
-def classify_rows(bronze: DataFrame, settings: PipelineSettings = APPOINTMENTS) -> DataFrame:
-    """Every bronze row with ``reason``: NULL when it is the row silver keeps for its key,
-    else the first rule it breaks, or 'superseded' when another valid row of its key (a
-    newer version, or an exact copy of the kept row) is kept instead."""
+def quarantine_rows(bronze: DataFrame, settings: PipelineSettings = APPOINTMENTS) -> DataFrame:
+    """Bronze rows silver does not keep, one output row per rejected bronze row, with the
+    first reason it was rejected: missing_key, missing_doctor, bad_amount, or superseded
+    (a valid row of the same key with a higher sequence exists, or it is an extra copy of
+    the kept row).
+
+    Valid rows are first counted per (key, sequence): rows sharing both are exact copies,
+    so a large group of copies collapses map-side into one counted row. Each version is
+    compared with its key's latest version through a per-key maximum joined back, and the
+    superseded copies are emitted from the counts. No window ever holds a key's rows.
+    """
     s = settings
-    typed = bronze.withColumn("__amount", lenient_double(F.col(s.measure)))
+    amount = lenient_double(F.col(s.measure))
     reason = rejection_reason(s.with_(positive_cols=("__amount",)))
-    checked = typed.withColumn("__reason", reason)
-    w = Window.partitionBy(s.key).orderBy(F.col("__reason").isNull().desc(), F.col(s.version_col).desc_nulls_last())
-    ranked = checked.withColumn("__rn", F.row_number().over(w))
-    out = ranked.withColumn(
-        "reason",
-        F.when(F.col("__reason").isNotNull(), F.col("__reason"))
-        .when(F.col("__rn") > 1, F.lit("superseded")),
+    needed = list(dict.fromkeys([s.version_col, s.key, s.measure, *s.required_cols]))
+    checked = bronze.select(*needed, amount.alias("__amount")).withColumn("reason", reason)
+    invalid = checked.where(F.col("reason").isNotNull()).select(s.version_col, s.key, s.measure, "reason")
+    versions = (
+        checked.where(F.col("reason").isNull())
+        .groupBy(s.key, s.version_col, s.measure)
+        .agg(F.count(F.lit(1)).alias("__n"))
     )
-    return out.drop("__amount", "__reason", "__rn")
-
-
-def quarantine_rows(bronze: DataFrame, settings: PipelineSettings = APPOINTMENTS) -> DataFrame:
-    """Bronze rows silver does not keep, with the first reason each was rejected."""
-    s = settings
-    return (
-        classify_rows(bronze, s)
-        .where(F.col("reason").isNotNull())
-        .select(s.version_col, s.key, F.col(s.measure).alias(s.measure), "reason")
+    latest = versions.groupBy(s.key).agg(F.max(s.version_col).alias("__latest"))
+    surplus = F.when(F.col(s.version_col) == F.col("__latest"), F.col("__n") - 1).otherwise(F.col("__n"))
+    superseded = (
+        versions.join(latest, s.key)
+        .withColumn("__surplus", surplus)
+        .where(F.col("__surplus") > 0)
+        .select(
+            s.version_col,
+            s.key,
+            s.measure,
+            F.explode(F.sequence(F.lit(1), F.col("__surplus").cast("int"))).alias("__copy"),
+        )
+        .select(s.version_col, s.key, s.measure, F.lit("superseded").alias("reason"))
     )
+    return invalid.unionByName(superseded)
 
 
 def cleaning_funnel(bronze: DataFrame, settings: PipelineSettings = APPOINTMENTS) -> DataFrame:

@@ -39,11 +39,18 @@ def contributions(raw: DataFrame) -> DataFrame:
 
 
 def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["seq"].idxmax()]
-    old = state.get if state.exists else None
+    # Only the highest sequence matters, so each Arrow batch is reduced to its best row and
+    # a key with very many rows (e.g. re-delivered copies) never sits in memory at once.
+    best = None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        row = pdf.loc[pdf["seq"].idxmax()]
+        if best is None or int(row["seq"]) > int(best["seq"]):
+            best = row
     out = []
-    if old is None or int(best["seq"]) > int(old[0]):
+    old = state.get if state.exists else None
+    if best is not None and (old is None or int(best["seq"]) > int(old[0])):
         if old is not None and old[2]:
             out.append((old[1], -1, -int(old[3])))
         date = best["event_date"]

@@ -90,3 +90,21 @@ def test_silver_is_idempotent_and_partitioning_independent(spark):
     again = appt.silver_from_raw(raw.repartition(5))
     cols = ["appointment_id", "department", "status", "bill_amount", "rating", "event_date"]
     assert sorted(once.select(cols).collect()) == sorted(again.select(cols).collect())
+
+
+def test_quarantine_counts_copies_of_each_version(spark):
+    from .edge_rows import ROWS
+
+    # Made-up re-deliveries: 40 copies of the kept version of A02, 25 of an older version,
+    # and 10 copies of an invalid row.
+    newer = (17,) + ROWS[1][1:]
+    rows = ROWS + [ROWS[1]] * 25 + [newer] * 40 + [ROWS[10]] * 10
+    bronze = frame(spark, rows)
+    out = appt.quarantine_rows(bronze)
+    got = {}
+    for r in out.collect():
+        got[(r["_ingest_seq"], r["reason"])] = got.get((r["_ingest_seq"], r["reason"]), 0) + 1
+    assert got[(2, "superseded")] == 26
+    assert got[(17, "superseded")] == 39
+    assert got[(11, "bad_amount")] == 11
+    assert out.count() + appt.silver_from_raw(bronze).count() == len(rows)
