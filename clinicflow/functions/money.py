@@ -39,14 +39,18 @@ def rounded(value: Column, places: int) -> Column:
 
 
 def ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """Exact numerator / denominator rounded half away from zero; NULL when denominator is 0."""
-    num = numerator.cast("decimal(38,4)")
+    """Count / count, exact, rounded half away from zero; NULL when the denominator is 0.
+
+    Both sides are DECIMAL(20,0), so Spark keeps 18 fractional digits in the quotient and
+    the final rounding is not preceded by a coarser one."""
+    num = numerator.cast("decimal(20,0)")
     den = denominator.cast("decimal(20,0)")
     return F.when(den != 0, rounded(num / den, places))
 
 
 def mean_of(sum_col: Column, count_col: Column, places: int) -> Column:
-    """Mean from an exact sum and a count, rounded; NULL for an empty group."""
+    """Mean from an exact sum and a count, rounded; NULL for an empty group. A DECIMAL(28,4)
+    sum over a DECIMAL(20,0) count keeps 14 fractional digits before the rounding."""
     return F.when(count_col > 0, rounded(sum_col / count_col.cast("decimal(20,0)"), places))
 
 

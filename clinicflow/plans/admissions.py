@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import MICROS_PER_DAY, days_between, month_start
-from clinicflow.functions.money import rounded
 from clinicflow.functions.text import lower_trim, title_words
 
 READMISSION_WINDOW_HOURS = 720
@@ -48,10 +47,12 @@ def length_of_stay_by_department(clean: DataFrame) -> DataFrame:
         F.count(stay_us).alias("__n"),
         F.max("stay_days").alias("max_stay_days"),
     )
-    avg = F.when(
-        F.col("__n") > 0,
-        rounded(F.col("__us") / (F.col("__n").cast("decimal(20,0)") * F.lit(MICROS_PER_DAY).cast("decimal(20,0)")), 2),
+    # Mean days to 2 places, half up, in exact integer arithmetic (stays are never
+    # negative): (200 * us + n * D) div (2 * n * D) hundredths of a day, D = micros per day.
+    hundredths = F.expr(
+        f"(__us * 200 + CAST(__n AS DECIMAL(38,0)) * {MICROS_PER_DAY}) div (CAST(__n AS DECIMAL(38,0)) * {2 * MICROS_PER_DAY})"
     )
+    avg = F.when(F.col("__n") > 0, hundredths.cast("double") / 100)
     return agg.select("department", "admissions", "open_stays", "invalid_stays", avg.alias("avg_stay_days"), "max_stay_days")
 
 
