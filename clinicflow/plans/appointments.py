@@ -30,13 +30,14 @@ LINEAGE_COLUMNS = ("_loaded_at", "_source", "_layer", "_batch_id")
 def add_lineage(df: DataFrame, source: str, run: RunContext, layer: str = "bronze") -> DataFrame:
     """Stamp lineage columns, replacing input columns of the same names: ``_loaded_at``
     (the run's start, equal on every row), ``_source``, ``_layer`` and ``_batch_id``
-    (the run's start as ``yyyyMMdd_HHmmss``)."""
+    (the same instant as ``yyyyMMdd_HHmmss`` in the session time zone)."""
+    loaded_at = F.lit(run.started).cast("timestamp")
     return df.withColumns(
         {
-            "_loaded_at": F.lit(run.started).cast("timestamp"),
+            "_loaded_at": loaded_at,
             "_source": F.lit(source),
             "_layer": F.lit(layer),
-            "_batch_id": F.lit(run.batch_id),
+            "_batch_id": F.date_format(loaded_at, "yyyyMMdd_HHmmss"),
         }
     )
 

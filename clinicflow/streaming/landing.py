@@ -28,9 +28,8 @@ def land_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run = RunContext()
-        stamped = add_lineage(batch, settings.source_label, run).withColumn(
-            "_batch_id", F.lit(f"{run.batch_id}_{batch_id:06d}")
-        )
+        stamped = add_lineage(batch, settings.source_label, run)
+        stamped = stamped.withColumn("_batch_id", F.concat(F.col("_batch_id"), F.lit(f"_{batch_id:06d}")))
         stamped.write.mode("overwrite").parquet(f"{target}/micro_batch={batch_id:06d}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

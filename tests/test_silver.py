@@ -108,3 +108,16 @@ def test_quarantine_counts_copies_of_each_version(spark):
     assert got[(17, "superseded")] == 39
     assert got[(11, "bad_amount")] == 11
     assert out.count() + appt.silver_from_raw(bronze).count() == len(rows)
+
+
+def test_lineage_uses_one_clock_reading(spark):
+    import datetime as dt
+
+    from clinicflow.run import RunContext
+
+    run = RunContext(started=dt.datetime(2024, 3, 1, 12, 34, 56, tzinfo=dt.timezone.utc), run_id="fixed")
+    bronze = appt.bronze_rows(frame(spark), run=run)
+    rows = bronze.select("_loaded_at", "_source", "_layer", "_batch_id").distinct().collect()
+    assert len(rows) == 1
+    assert (rows[0]["_source"], rows[0]["_layer"], rows[0]["_batch_id"]) == ("hospital_app", "bronze", "20240301_123456")
+    assert bronze.count() == 16
