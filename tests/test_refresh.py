@@ -95,3 +95,15 @@ def test_all_cancelled_gives_empty_gold(spark):
     row = refresh.full_refresh(frame(spark, cancelled), store).first()
     assert counts(row) == (16, 10, 0, 6, "success")
     assert all(r["rows"] == 0 for r in refresh.gold_report(store).collect())
+
+
+def test_rerun_from_new_session_over_same_storage(spark):
+    store = new_store(spark)
+    refresh.full_refresh(frame(spark), store)
+    other = spark.newSession()
+    again = LayerStore(other, store.root)
+    row = refresh.full_refresh(frame(other), again).first()
+    assert counts(row) == (16, 10, 6, 6, "success")
+    assert [counts(r) for r in audit(again)] == [(16, 10, 6, 6, "success")] * 2
+    assert again.read_current("silver", "appointments").count() == 10
+    assert again.read("bronze", "appointments").count() == 16
