@@ -493,3 +493,8 @@ def invoice_aging_job(spark, tables_dir):
 def ward_occupancy_job(spark, tables_dir):
     """Daily admissions, discharges and occupied beds per ward."""
     return adm.ward_occupancy(table(spark, tables_dir, "admissions"))
+
+
+def doctor_patient_continuity_job(spark, tables_dir):
+    """Share of each patient's completed visits seen by their most frequent doctor."""
+    return marts.doctor_patient_continuity(completed(spark, tables_dir))

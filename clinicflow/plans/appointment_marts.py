@@ -281,3 +281,26 @@ def total_patients(patients: DataFrame, silver: DataFrame) -> DataFrame:
     )
     return seen.select(registered.alias("registered_patients"), "patients_seen", "patients_completed")
 
+
+
+def doctor_patient_continuity(completed: DataFrame) -> DataFrame:
+    """Per patient: completed visits, the doctor seen most often (smallest id on a tie),
+    visits with that doctor, and their share of all completed visits (4 places). Two
+    aggregations, no window, so a patient with a very long history collapses map-side."""
+    per_pair = (
+        completed.where(F.col("patient_id").isNotNull())
+        .groupBy("patient_id", "doctor_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    best = F.max_by(F.struct("n", "doctor_id"), F.struct(F.col("n"), -F.col("doctor_id")))
+    per_patient = per_pair.groupBy("patient_id").agg(
+        F.sum("n").cast("long").alias("visits"), F.count(F.lit(1)).alias("doctors"), best.alias("best")
+    )
+    return per_patient.select(
+        "patient_id",
+        "visits",
+        "doctors",
+        F.col("best.doctor_id").alias("main_doctor_id"),
+        F.col("best.n").alias("main_doctor_visits"),
+        ratio(F.col("best.n"), F.col("visits"), 4).alias("continuity"),
+    )
