@@ -29,53 +29,64 @@ S = APPOINTMENTS
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One hospital table from the tables folder."""
     return read_parquet_table(spark, tables_dir, name)
 
 
 def raw_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw appointments feed."""
     return table(spark, tables_dir, S.raw_table)
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver appointments computed from the raw feed."""
     return appt.silver_from_raw(raw_appointments(spark, tables_dir))
 
 
 def completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed silver appointments."""
     return appt.completed(silver(spark, tables_dir))
 
 
 def new_store(spark: SparkSession, purpose: str) -> LayerStore:
+    """A layer store in a fresh folder below the session's storage root."""
     return LayerStore(spark, fresh_location(spark, purpose))
 
 
 # Cleaning steps, each shown on its own over the raw feed.
 
 def coerce_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with amounts, ratings, ages, waits and visit times typed leniently."""
     typed = appt.typed_rows(raw_appointments(spark, tables_dir))
     return typed.select("_ingest_seq", "appointment_id", "bill_amount", "rating", "age", "wait_time_mins", "visit_date")
 
 
 def drop_invalid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that have a key, a doctor and a finite positive amount."""
     raw = raw_appointments(spark, tables_dir)
     typed = coerce_types(raw, double_cols=("bill_amount",))
     return appt.valid_rows(typed).select("_ingest_seq", "appointment_id", "doctor_id", "bill_amount")
 
 
 def fill_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with missing or NaN ratings set to 4.0 and tips to 0.0."""
     typed = coerce_types(raw_appointments(spark, tables_dir), double_cols=("rating",))
     return fill_defaults(typed, S.fill_values).select("_ingest_seq", "rating", "tip_amount")
 
 
 def dedup_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest delivered version of each appointment, all raw columns."""
     return latest_per_key(raw_appointments(spark, tables_dir), S.key, S.version_col)
 
 
 def standardize_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw labels trimmed; department and city title-cased, status and gender lower-cased."""
     std = standardize_text(raw_appointments(spark, tables_dir), S.title_cols, S.lower_cols)
     return std.select("_ingest_seq", "department", "city", "status", "gender")
 
 
 def time_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour, month, date, weekend flag and part of day of each visit."""
     typed = coerce_types(raw_appointments(spark, tables_dir), ts_cols=S.ts_cols)
     return add_time_features(typed, S.event_ts).select(
         "_ingest_seq", "event_hour", "event_month", "event_date", "is_weekend", "time_of_day"
@@ -83,100 +94,123 @@ def time_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def age_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed age and its Child / Adult / Senior band per raw row."""
     typed = coerce_types(raw_appointments(spark, tables_dir), int_cols=(S.age,))
     return add_age_band(typed, S.age).select("_ingest_seq", "age", "age_group")
 
 
 def cleaning_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows entering silver, removed as invalid, removed as duplicates, and kept."""
     return appt.cleaning_funnel(raw_appointments(spark, tables_dir))
 
 
 def distinct_key_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct appointment keys and surplus rows of the raw feed."""
     return marts.distinct_key_count(raw_appointments(spark, tables_dir), S.key)
 
 
 def duplicate_versions_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appointments delivered more than once, with versions, copies and status changes."""
     return marts.duplicate_versions_report(raw_appointments(spark, tables_dir))
 
 
 # Gold marts.
 
 def entity_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doctor leaderboard over completed silver appointments."""
     return gold.entity_kpis(completed(spark, tables_dir))
 
 
 def category_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department summary over completed silver appointments."""
     return gold.category_kpis(completed(spark, tables_dir))
 
 
 def daily_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily completed appointments and revenue with running total and trend."""
     return gold.daily_trends(completed(spark, tables_dir))
 
 
 # Appointment analytics.
 
 def patient_visit_summary_job(spark, tables_dir):
+    """Per patient: visits, completed visits, first and last visit, billed total, doctors."""
     return marts.patient_visit_summary(silver(spark, tables_dir))
 
 
 def patient_demographics_job(spark, tables_dir):
+    """Completed appointments, patients and mean bill by age group and gender."""
     return marts.patient_demographics(completed(spark, tables_dir))
 
 
 def city_department_matrix_job(spark, tables_dir):
+    """Completed appointments per city (rows) and department (columns)."""
     return marts.city_department_matrix(completed(spark, tables_dir))
 
 
 def doctor_rating_trend_job(spark, tables_dir):
+    """Monthly mean rating per doctor and change from the previous observed month."""
     return marts.doctor_rating_trend(completed(spark, tables_dir))
 
 
 def patient_cohort_retention_job(spark, tables_dir):
+    """Share of each first-visit cohort seen again k months later."""
     return marts.patient_cohort_retention(completed(spark, tables_dir))
 
 
 def doctor_daily_workload_job(spark, tables_dir):
+    """Appointments by outcome and waits per doctor and day."""
     return marts.doctor_daily_workload(silver(spark, tables_dir))
 
 
 def no_show_rate_by_department_job(spark, tables_dir):
+    """Monthly no-show and cancellation rates per department."""
     return marts.no_show_rate_by_department(silver(spark, tables_dir))
 
 
 def wait_time_by_department_job(spark, tables_dir):
+    """Exact wait statistics per department, median included."""
     return marts.wait_time_by_department(silver(spark, tables_dir))
 
 
 def wait_time_quantiles_job(spark, tables_dir):
+    """Approximate wait percentiles per department."""
     return marts.wait_time_quantiles(silver(spark, tables_dir))
 
 
 def top_doctors_per_department_job(spark, tables_dir):
+    """The three highest-earning doctors per department, ties kept."""
     return marts.top_doctors_per_department(completed(spark, tables_dir))
 
 
 def late_arrivals_report_job(spark, tables_dir):
+    """How late records arrive after the visit, per visit month."""
     typed = coerce_types(raw_appointments(spark, tables_dir), ts_cols=S.ts_cols)
     return marts.late_arrivals_report(typed)
 
 
 def monthly_department_revenue_job(spark, tables_dir):
+    """Completed appointments and revenue per department and month."""
     return marts.monthly_department_revenue(completed(spark, tables_dir))
 
 
 def revenue_rollup_job(spark, tables_dir):
+    """Revenue by department and treatment with subtotals and a grand total."""
     return marts.revenue_rollup(completed(spark, tables_dir))
 
 
 def treatment_trends_job(spark, tables_dir):
+    """Daily trend of completed appointments and revenue per treatment."""
     return marts.treatment_trends(completed(spark, tables_dir))
 
 
 def approx_total_patients_job(spark, tables_dir):
+    """Approximate distinct patients overall and per department."""
     return marts.approx_total_patients(silver(spark, tables_dir))
 
 
 def total_patients_job(spark, tables_dir):
+    """Registered patients, patients seen, and patients with a completed visit."""
     return marts.total_patients(table(spark, tables_dir, "patients"), silver(spark, tables_dir))
 
 
@@ -190,36 +224,44 @@ def admissions_silver_job(spark, tables_dir):
 
 
 def length_of_stay_by_department_job(spark, tables_dir):
+    """Admissions, open and impossible stays, mean and longest stay per department."""
     return adm.length_of_stay_by_department(adm.admissions_silver(table(spark, tables_dir, "admissions")))
 
 
 def daily_bed_census_job(spark, tables_dir):
+    """Admissions, discharges and patients in hospital per calendar day."""
     return adm.daily_bed_census(table(spark, tables_dir, "admissions"))
 
 
 def readmissions_30d_job(spark, tables_dir):
+    """For each completed stay, the next admission of the patient within 30 days."""
     return adm.readmissions_30d(table(spark, tables_dir, "admissions"))
 
 
 def department_admissions_job(spark, tables_dir):
+    """Admissions, patients and open stays per department, type and month."""
     return adm.department_admissions(table(spark, tables_dir, "admissions"))
 
 
 def diagnosis_top_k_job(spark, tables_dir):
+    """The five most frequent diagnoses per department."""
     return adm.diagnosis_top_k(table(spark, tables_dir, "admissions"))
 
 
 # Billing.
 
 def billing_analysis_job(spark, tables_dir):
+    """Monthly billing per payment method and currency."""
     return billing.billing_analysis(table(spark, tables_dir, "invoices"))
 
 
 def outstanding_balance_by_patient_job(spark, tables_dir):
+    """Billed, paid and outstanding amounts per patient and currency."""
     return billing.outstanding_balance_by_patient(table(spark, tables_dir, "invoices"))
 
 
 def appointment_invoice_reconciliation_job(spark, tables_dir):
+    """Completed appointments reconciled with their invoices."""
     return billing.appointment_invoice_reconciliation(silver(spark, tables_dir), table(spark, tables_dir, "invoices"))
 
 
@@ -240,6 +282,7 @@ def patient_history_scd2_job(spark, tables_dir):
 
 
 def patient_record_linkage_job(spark, tables_dir):
+    """Person ids linking patient records through shared phone or e-mail."""
     return patients.patient_record_linkage(table(spark, tables_dir, "patients"))
 
 
@@ -252,6 +295,7 @@ def doctor_dimension_job(spark, tables_dir):
 
 
 def doctor_performance_job(spark, tables_dir):
+    """Outcomes, completion rate, revenue and rating per doctor, with the register name."""
     return doctors.doctor_performance(silver(spark, tables_dir), table(spark, tables_dir, "doctors"))
 
 
@@ -272,26 +316,32 @@ def appointment_fact_job(spark, tables_dir):
 # Quality reports.
 
 def hospital_tables(spark, tables_dir) -> dict[str, DataFrame]:
+    """Every hospital table by name."""
     return {name: table(spark, tables_dir, name) for name in HOSPITAL_TABLES}
 
 
 def bronze_quality_report_job(spark, tables_dir):
+    """Bronze gate report over the raw feed."""
     return checks.bronze_quality_report(raw_appointments(spark, tables_dir))
 
 
 def silver_quality_report_job(spark, tables_dir):
+    """Silver gate report over the silver appointments."""
     return checks.silver_quality_report(silver(spark, tables_dir))
 
 
 def check_not_empty_job(spark, tables_dir):
+    """Row count and pass flag per hospital table."""
     return checks.check_not_empty(hospital_tables(spark, tables_dir))
 
 
 def null_profile_job(spark, tables_dir):
+    """NULL count per raw appointment column."""
     return checks.null_profile(raw_appointments(spark, tables_dir))
 
 
 def check_positive_job(spark, tables_dir):
+    """Values at most zero per money column."""
     t = hospital_tables(spark, tables_dir)
     raw = t["raw_appointments"].select(lenient_double(F.col("bill_amount")).alias("bill_amount"))
     cols = [("raw_appointments", raw, "bill_amount")] + [
@@ -301,15 +351,18 @@ def check_positive_job(spark, tables_dir):
 
 
 def check_unique_key_job(spark, tables_dir):
+    """Surplus rows per identifying column."""
     t = hospital_tables(spark, tables_dir)
     return checks.check_unique_key([(name, t[name], col) for name, col in checks.UNIQUE_COLUMNS])
 
 
 def check_allowed_values_job(spark, tables_dir):
+    """Each distinct raw status with its count and whether it is allowed."""
     return checks.check_allowed_values(raw_appointments(spark, tables_dir), S.status, S.allowed_status)
 
 
 def orphan_references_job(spark, tables_dir):
+    """References that match no row of their target table."""
     return checks.orphan_references(hospital_tables(spark, tables_dir))
 
 
@@ -324,6 +377,7 @@ def quality_gate_job(spark, tables_dir):
 
 
 def run_quality_gate(spark, tables_dir):
+    """Write the raw check report, then return it with the gate error, if any."""
     raw = raw_appointments(spark, tables_dir)
     typed = raw.withColumn("bill_amount", lenient_double(F.col("bill_amount")))
     store = new_store(spark, "quality")
