@@ -1,6 +1,7 @@
 """Continuously maintained daily completed appointments and revenue.
 
-Arriving records are typed and validated by the silver rules. Spark's state store keeps,
+Arriving records are typed and validated by the silver rules, and each Arrow batch keeps
+only the newest row per appointment before the shuffle. Spark's state store keeps,
 per appointment, the contribution of its current version (highest ingestion sequence
 among valid rows): day, whether it is completed, and the amount. When a newer version
 arrives the job emits a retraction of the old contribution and the new one, so the daily
@@ -23,6 +24,7 @@ from clinicflow.storage import list_dirs
 
 SCALE = 10_000  # amounts are kept as integer ten-thousandths, exact for up to four decimals
 STATE_SCHEMA = "seq long, event_date date, completed boolean, amount long"
+CONTRIBUTION_SCHEMA = "appointment_id string, seq long, event_date date, completed boolean, amount long"
 DELTA_SCHEMA = "event_date date, records long, amount long"
 
 
@@ -38,6 +40,16 @@ def contributions(raw: DataFrame) -> DataFrame:
     )
 
 
+def _latest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Stateless partial reduction before the shuffle: within each Arrow batch only the
+    # highest-sequence row of a key can matter, so the rest are dropped here. A key with
+    # very many rows (e.g. re-delivered copies) reaches the state function as one row per
+    # batch instead of all of them.
+    for pdf in batches:
+        if len(pdf):
+            yield pdf.loc[pdf.groupby("appointment_id", sort=False)["seq"].idxmax()]
+
+
 def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     # Only the highest sequence matters, so each Arrow batch is reduced to its best row and
     # a key with very many rows (e.g. re-delivered copies) never sits in memory at once.
@@ -81,7 +93,8 @@ def revenue_stream(
 ) -> StreamingQuery:
     _ship_by_value()
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    deltas = contributions(stream).groupBy("appointment_id").applyInPandasWithState(
+    reduced = contributions(stream).mapInPandas(_latest_per_batch, CONTRIBUTION_SCHEMA)
+    deltas = reduced.groupBy("appointment_id").applyInPandasWithState(
         _step, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

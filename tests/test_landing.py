@@ -123,3 +123,18 @@ def test_change_stream_handles_late_and_repeated_changes(spark):
     target = run_twice(lambda s, tg, c: merge_stream(spark, s, changes.schema, tg, c), changes, parts)
     streamed = merged_silver(spark, silver, target)
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+def test_revenue_stream_with_many_copies_of_one_key(spark):
+    base = dt.datetime(2024, 6, 28)
+    newer = (17,) + ROWS[1][1:]
+    # Made-up re-deliveries: 300 copies of A02's first version, then its newer version.
+    rows = ROWS + [ROWS[1]] * 300 + [newer]
+    raw = spark.createDataFrame(
+        [r + (base + dt.timedelta(days=i % 6),) for i, r in enumerate(rows)], SCHEMA + ", received_at timestamp_ntz"
+    )
+    parts = [F.col("_ingest_seq") < 5, F.col("_ingest_seq").between(5, 16), F.col("_ingest_seq") == 17]
+    target = run_twice(lambda s, t, c: revenue_stream(spark, s, raw.schema, t, c), raw, parts)
+    want = gold.daily_trends(appt.completed(appt.silver_from_raw(raw))).select("event_date", "daily_records", "daily_revenue")
+    got = daily_revenue(spark, target)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
