@@ -19,3 +19,20 @@ def test_current_version_is_newest_published(spark):
     assert spark.table(store.name("silver", "t")).count() == 5
     other = LayerStore(spark.newSession(), store.root)
     assert other.read_current("silver", "t").count() == 5
+
+
+def test_schema_check_names_missing_and_bad_columns(spark, sf0001):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from clinicflow import jobs
+    from clinicflow.plans.storage_jobs import SchemaCheckError, check_schema, schema_report
+
+    raw = jobs.raw_appointments(spark, sf0001)
+    assert all(r["acceptable"] for r in check_schema(spark, raw.schema).collect())
+    bad = raw.drop("tip_amount").withColumn("_ingest_seq", F.col("_ingest_seq").cast("string"))
+    rows = {r["column_name"]: r for r in schema_report(spark, bad.schema).collect()}
+    assert rows["tip_amount"]["present"] is False and rows["tip_amount"]["input_type"] is None
+    assert rows["_ingest_seq"]["input_type"] == "string" and rows["_ingest_seq"]["acceptable"] is False
+    with pytest.raises(SchemaCheckError, match="tip_amount.*_ingest_seq|_ingest_seq.*tip_amount"):
+        check_schema(spark, bad.schema)
