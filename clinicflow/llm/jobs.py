@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.near_duplicates import near_duplicates
+from clinicflow.llm.repeated_passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document (85% shared five-word shingles)."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, those in passages that repeat earlier text, and a digest of the rest."""
+    cut = remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs sources 5, 2, 1 in turn."""
+    return mix_sources(_table(spark, tables_dir, "documents"))
