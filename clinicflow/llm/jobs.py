@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.llm.decontamination import benchmark_matches
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.near_duplicates import near_duplicates
 from clinicflow.llm.repeated_passages import remove_repeated_passages
@@ -29,3 +30,8 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix takes that weighs sources 5, 2, 1 in turn."""
     return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, whole or edited, and where."""
+    return benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
