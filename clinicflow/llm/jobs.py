@@ -9,6 +9,8 @@ from clinicflow.llm.decontamination import benchmark_matches
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.near_duplicates import near_duplicates
 from clinicflow.llm.repeated_passages import remove_repeated_passages
+from clinicflow.llm.url_filters import Rule, judge_urls
+from clinicflow.llm.warc import archived_pages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +37,23 @@ def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, whole or edited, and where."""
     return benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page and report what the archives hold of it."""
+    return archived_pages(_table(spark, tables_dir, "pages"))
+
+
+#: Hosts and paths with a verdict of their own.
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
