@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.decontamination import benchmark_matches
+from clinicflow.llm.languages import identify_languages, train_language_models
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.near_duplicates import near_duplicates
 from clinicflow.llm.repeated_passages import remove_repeated_passages
+from clinicflow.llm.toxicity import score_toxicity, train_toxicity
 from clinicflow.llm.url_filters import Rule, judge_urls
 from clinicflow.llm.warc import archived_pages
 
@@ -57,3 +59,21 @@ URL_RULES = [
 def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the languages known for four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    models = train_language_models(docs.where(~held_out))
+    return identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of three quarters of them."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_toxicity(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
