@@ -9,7 +9,7 @@ sample of the labelled texts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,8 @@ from clinicflow.llm.tables import saved
 TRAINING_DOCS = 20_000
 #: Words are learned whole and, as insults are inflected and compounded, by their first letters.
 STEMS = range(4, 8)
+#: From this share of toxic texts on, one occurrence says much by itself.
+STRONG = 0.8
 #: So many words and stems are learned at most, those that tell toxic texts best.
 LEXICON_WORDS = 1000
 #: Log-likelihood by which toxic texts must explain a word better than chance to learn it.
@@ -47,17 +49,17 @@ NEAR = 6
 
 
 class Lexicon(dict):
-    """Remembers for each word whether it, or a stem of it, is an entry. Entries that end in a
-    space are whole words."""
+    """Remembers for each word how toxic it, or a stem of it, is: the share of toxic texts
+    among those with the entry. Entries that end in a space are whole words."""
 
-    def __init__(self, entries: Iterable[str], limit: int = 300_000):
+    def __init__(self, entries: Mapping[str, float], limit: int = 300_000):
         super().__init__()
-        self.entries, self.limit = frozenset(entries), limit
+        self.entries, self.limit = entries, limit
 
-    def __missing__(self, word: str) -> bool:
+    def __missing__(self, word: str) -> float:
         if len(self) >= self.limit:
             self.clear()
-        found = f"{word} " in self.entries or any(word[:k] in self.entries for k in STEMS if k <= len(word))
+        found = max(self.entries.get(x, 0.0) for x in (f"{word} ", *(word[:k] for k in STEMS if k <= len(word))))
         self[word] = found
         return found
 
@@ -67,12 +69,14 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
     text = text or ""
     lower = text.lower()
     words = LETTERS.findall(lower)
-    toxic = [k for k, hit in enumerate(map(lexicon.__getitem__, words)) if hit]
+    shares = np.fromiter(map(lexicon.__getitem__, words), float, len(words))
+    toxic = np.flatnonzero(shares)
+    strong = int((shares >= STRONG).sum())
     disguised = DISGUISED.findall(lower)
-    hidden = sum(lexicon[w.translate(DISGUISES)] for w in disguised)
+    hidden = sum(lexicon[w.translate(DISGUISES)] >= STRONG for w in disguised)
     addressed = [k for k, w in enumerate(words) if w in SECOND_PERSON]
     near = 0
-    if toxic and addressed:
+    if len(toxic) and addressed:
         places = np.searchsorted(addressed, toxic)
         gaps = [min(abs(addressed[min(p, len(addressed) - 1)] - k), abs(addressed[max(p - 1, 0)] - k)) for p, k in zip(places, toxic)]
         near = sum(gap <= NEAR for gap in gaps)
@@ -81,12 +85,12 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
     capitals = int(((raw >= 65) & (raw <= 90)).sum())
     marks = int(((raw > 32) & (raw < 48) | (raw > 57) & (raw < 65) | (raw > 90) & (raw < 97) | (raw > 122) & (raw < 127)).sum())
     return [
-        float(len(toxic) + hidden), (len(toxic) + hidden) / n, float(len({words[k] for k in toxic})), hidden / n, len(disguised) / n,
+        float(strong + hidden), (strong + hidden) / n, float(len(toxic)), len(toxic) / n, float(shares.sum()), hidden / n, len(disguised) / n,
         float(near), len(addressed) / n, capitals / chars, (text.count("!") + text.count("?")) / n, marks / chars, float(np.log1p(len(words))),
     ]
 
 
-def _features(entries: list[str]) -> Column:
+def _features(entries: Mapping[str, float]) -> Column:
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def run(texts: pd.Series) -> pd.Series:
         lexicon = Lexicon(entries)
@@ -95,26 +99,30 @@ def _features(entries: list[str]) -> Column:
     return array_to_vector(run("text"))
 
 
-def learn_lexicon(labelled: DataFrame) -> list[str]:
+def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Words and stems whose texts are toxic far more often than usual, from ``text, toxic``."""
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    stems = [F.transform(F.filter(found, lambda w, k=k: F.length(w) >= k), lambda w, k=k: F.left(w, F.lit(k))) for k in STEMS]
-    words = F.explode(F.array_distinct(F.concat(F.transform(found, lambda w: F.concat(w, F.lit(" "))), *stems)))
+
+    def stems_of(letters: int) -> Column:
+        return F.transform(F.filter(found, lambda w: F.length(w) >= letters), lambda w: F.left(w, F.lit(letters)))
+
+    words = F.explode(F.array_distinct(F.concat(F.transform(found, lambda w: F.concat(w, F.lit(" "))), *map(stems_of, STEMS))))
     usual = min(max(labelled.agg(F.avg("toxic")).first()[0] or 0.0, 1e-6), 1 - 1e-6)
     clean = F.col("n") - F.col("toxic")
     part = lambda seen, share: F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0.0)
-    return [
-        r["word"] for r in labelled.select(words.alias("word"), "toxic").groupBy("word")
+    learned = (
+        labelled.select(words.alias("word"), "toxic").groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
         .withColumn("evidence", part(F.col("toxic"), usual) + part(clean, 1 - usual))
-        .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("toxic") >= 0.5 * F.col("n")))
-        .orderBy(F.desc("evidence"), "word").limit(LEXICON_WORDS).collect()
-    ]
+        .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("toxic") > 2 * usual * F.col("n")))
+        .orderBy(F.desc("evidence"), "word").limit(LEXICON_WORDS)
+    )
+    return {r["word"]: r["toxic"] / r["n"] for r in learned.collect()}
 
 
 @dataclass
 class ToxicityModel:
-    lexicon: list[str]
+    lexicon: dict[str, float]
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
     usual: float
@@ -132,7 +140,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     part = F.pmod(F.xxhash64("doc_id"), F.lit(6_000_000)) / 1_000_000
     chosen = saved(known.withColumn("part", part).where(F.col("part") - F.floor("part") < share).dropDuplicates(["doc_id"]), "toxicity")
     sample = saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", F.floor("part").alias("part")), "toxicity")
-    lexicon = sorted({*(f"{word} " for word in INSULTS), *learn_lexicon(sample.where("part < 3"))})
+    lexicon = learn_lexicon(sample.where("part < 3")) | {f"{word} ": 1.0 for word in INSULTS}
     rows = saved(sample.where("part >= 3").select(_features(lexicon).alias("features"), "toxic", "part"), "toxicity")
     usual = sample.agg(F.avg("toxic")).first()[0] or 0.0
     kinds = rows.groupBy().agg(F.count_distinct(F.when(F.col("part") < 5, F.col("toxic"))).alias("a"), F.count_if(F.col("part") == 5).alias("b")).first()

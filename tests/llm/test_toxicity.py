@@ -7,9 +7,9 @@ from clinicflow.llm import toxicity as tx
 
 
 def test_features():
-    f = tx.features("You are a d0lt, DOLT!", tx.Lexicon(["dolt "]))
-    assert f[0] == 2 and f[3] > 0 and f[5] == 1 and f[7] > 0
-    assert set(tx.features(None, tx.Lexicon([]))) == {0.0} == set(tx.features("", tx.Lexicon([])))
+    f = tx.features("You are a d0lt, DOLT!", tx.Lexicon({"dolt ": 1.0}))
+    assert f[0] == 2 and f[5] > 0 and f[7] == 1 and f[9] > 0
+    assert set(tx.features(None, tx.Lexicon({}))) == {0.0} == set(tx.features("", tx.Lexicon({})))
 
 
 def test_made_up_insults(spark):
