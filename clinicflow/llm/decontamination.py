@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.tables import map_frames
+
 SEED_WORDS = 3
 #: Items with fewer words are too short to tell a copy from chance, and match nothing.
 LEAST_WORDS = 8
@@ -154,9 +156,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
         index = Items([r["item_id"] for r in block], [r["text"] for r in block])
-        held = texts.mapInPandas(_count(spark.sparkContext.broadcast(index)), "code long, documents long")
+        held = map_frames(texts, _count(spark.sparkContext.broadcast(index)), "code long, documents long")
         index.rare_only({r["code"]: r["n"] for r in held.groupBy("code").agg(F.sum("documents").alias("n")).collect()})
-        found.append(texts.mapInPandas(_match(spark.sparkContext.broadcast(index), least_score), MATCHES))
+        found.append(map_frames(texts, _match(spark.sparkContext.broadcast(index), least_score), MATCHES))
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], MATCHES)
 
 

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import saved
+from clinicflow.llm.tables import map_frames, saved
 from clinicflow.llm.words import LOWER_ASCII, WORD, WordHashes, sequence_hashes
 from clinicflow.operators.linkage import connected_components
 
@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 8
 #: Signature values compared between two looks at the posterior.
 BATCH = 32
-BLOCK_DOCS, BLOCK_CHARS = 1500, 12_000_000
+BLOCK_DOCS, BLOCK_CHARS = 1500, 6_000_000
 
 
 def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
@@ -144,8 +144,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     a null component unless its text equals or resembles another's, and is kept.
     """
     sketches = saved(
-        docs.select("doc_id", "text").mapInPandas(
-            sketch, "doc_id long, chars long, n_shingles long, digest binary, bands array<long>"
+        map_frames(
+            docs.select("doc_id", "text"), sketch, "doc_id long, chars long, n_shingles long, digest binary, bands array<long>"
         ),
         "near_duplicates",
     )

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import saved
+from clinicflow.llm.tables import map_frames, saved
 from clinicflow.llm.words import WORD, WordHashes, mixed
 
 SPAN, SEED = 20, 8
@@ -170,14 +170,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     repeated = saved(
-        texts.mapInPandas(count_paths, "minimizer long, path long").groupBy("minimizer")
+        map_frames(texts, count_paths, "minimizer long, path long").groupBy("minimizer")
         .agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
         .where("n > 1").select("minimizer", (F.col("low") != F.col("high")).alias("branches")),
         "repeated_passages",
     )
     filters = docs.sparkSession.sparkContext.broadcast(_bit_tables(repeated))
     candidates = saved(
-        texts.mapInPandas(list_candidates(filters), "doc_id long, key long, start long, end long"), "repeated_passages"
+        map_frames(texts, list_candidates(filters), "doc_id long, key long, start long, end long"), "repeated_passages"
     )
     firsts = (
         candidates.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1")
