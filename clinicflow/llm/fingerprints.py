@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinicflow.llm.tables import keep_batches_small
 from clinicflow.llm.words import WORD, WordHashes, mixed, sequence_hashes
 
 SAMPLES = 64
@@ -96,4 +97,5 @@ def likeness(a: str | Column, b: str | Column) -> Column:
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column: ``{"text": "fingerprint"}``."""
+    keep_batches_small(docs)
     return docs.withColumns({name: fingerprint(text) for text, name in columns.items()})

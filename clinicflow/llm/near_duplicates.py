@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import map_frames, saved
+from clinicflow.llm.tables import keep_batches_small, map_frames, saved
 from clinicflow.llm.words import LOWER_ASCII, WORD, WordHashes, sequence_hashes
 from clinicflow.operators.linkage import connected_components
 
@@ -190,5 +190,6 @@ def _confirmed(docs: DataFrame, distinct: DataFrame, clusters: DataFrame, percen
         reps = frame["rep"].to_numpy()
         return pd.DataFrame({"rep": reps, "part": reps[label], "i": frame["task"].iloc[0]["i"], "j": frame["task"].iloc[0]["j"]})
 
+    keep_batches_small(docs)
     found = texts.groupBy("task").applyInPandas(confirm, "rep long, part long, i int, j int")
     return saved(found.select("rep", F.struct("part", "i", "j").alias("part")), "near_duplicates")

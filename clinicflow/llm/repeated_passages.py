@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import map_frames, saved
+from clinicflow.llm.tables import keep_batches_small, map_frames, saved
 from clinicflow.llm.words import WORD, WordHashes, mixed
 
 SPAN, SEED = 20, 8
@@ -186,6 +186,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         candidates.join(firsts, "key").where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("__span_doc")).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     )
+    keep_batches_small(docs)
     source = docs.drop("n_words", "n_removed")
     matched = source.join(spans, source["doc_id"].eqNullSafe(spans["__span_doc"]), "left").drop("__span_doc")
 

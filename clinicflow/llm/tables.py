@@ -28,11 +28,22 @@ ARROW_TYPES = {
 }
 #: Rows that a function over frames sees at a time.
 FRAME_ROWS = 500
+BATCH_SETTING, SPARK_DEFAULT = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+
+
+def keep_batches_small(df: DataFrame) -> None:
+    """Hand texts to Python ``FRAME_ROWS`` at a time, unless the session has a number of its own.
+
+    Spark's default of 10,000 rows suits short rows, not whole documents.
+    """
+    if df.sparkSession.conf.get(BATCH_SETTING, SPARK_DEFAULT) == SPARK_DEFAULT:
+        df.sparkSession.conf.set(BATCH_SETTING, str(FRAME_ROWS))
 
 
 def map_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """``mapInPandas`` in small frames, so that long texts and what is made of them stay few in
     memory. Values are plain Python objects, with None for null; ids keep all their digits."""
+    keep_batches_small(df)
     names = [column.split() for column in schema.split(", ")]
     fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in names])
 

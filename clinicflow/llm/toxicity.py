@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicflow.llm.tables import saved
+from clinicflow.llm.tables import keep_batches_small, saved
 
 #: Labelled texts that the model learns from, about.
 TRAINING_DOCS = 20_000
@@ -159,6 +159,7 @@ def _chance(judged: DataFrame) -> DataFrame:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id, score`` for every row of ``docs``: the calibrated chance that a text is
     toxic, 0 to 1. Null and empty texts are scored like any text without words."""
+    keep_batches_small(docs)
     rows = docs.select("doc_id", "text")
     if model.trees is None:
         return rows.select("doc_id", F.lit(float(model.usual)).alias("score"))
