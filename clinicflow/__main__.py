@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m clinicflow JOB TABLES_DIR [--output PATH] [--show N]
+    python -m clinicflow JOB TABLES_DIR [--output PATH] [--store PATH] [--show N]
 
 JOB is a job name such as ``full_refresh`` or ``entity_kpis`` (see ``clinicflow.jobs``).
 With ``--output`` the result is written there as Parquet; otherwise the first rows are
@@ -27,10 +27,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables_dir", help="folder with one <table>.parquet per hospital table")
     parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--store", help="keep bronze, silver, gold and the run history in this shared folder across runs")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"clinicflow-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"clinicflow-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    if args.store:
+        spark.conf.set(jobs.STORE_SETTING, args.store)
     result = getattr(jobs, f"{args.job}_job")(spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -3,8 +3,7 @@
 Summing doubles gives results that depend on the order of addition, so two runs (or two
 engines) can disagree in the last kept digit. Money and ratings are therefore accumulated
 as DECIMAL and rounded once, at the end, with HALF_UP (away from zero), then returned as
-double. Inputs are taken at their shortest decimal spelling and carry at most four
-fractional digits.
+double. Inputs are taken at their shortest decimal spelling.
 """
 
 from __future__ import annotations
@@ -12,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accumulator type for money-like values: 4 fractional digits, magnitudes below 10**14.
-MONEY_TYPE = "decimal(18,4)"
+# Type of money-like values: 10 fractional digits, magnitudes below 10**18. Sums have room for
+# ten more digits.
+MONEY_TYPE = "decimal(28,10)"
 
 
 def _c(col: Column | str) -> Column:
@@ -49,8 +49,8 @@ def ratio(numerator: Column, denominator: Column, places: int) -> Column:
 
 
 def mean_of(sum_col: Column, count_col: Column, places: int) -> Column:
-    """Mean from an exact sum and a count, rounded; NULL for an empty group. A DECIMAL(28,4)
-    sum over a DECIMAL(20,0) count keeps 14 fractional digits before the rounding."""
+    """Mean from an exact sum and a count, rounded; NULL for an empty group. A DECIMAL(38,10)
+    sum over a DECIMAL(20,0) count keeps 10 fractional digits before the rounding."""
     return F.when(count_col > 0, rounded(sum_col / count_col.cast("decimal(20,0)"), places))
 
 

@@ -26,6 +26,8 @@ from clinicflow.sources.tables import HOSPITAL_TABLES, read_parquet_table
 from clinicflow.storage import fresh_location
 
 S = APPOINTMENTS
+#: Session setting that names the folder of a lasting layer store.
+STORE_SETTING = "clinicflow.store"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,7 +51,9 @@ def completed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_store(spark: SparkSession, purpose: str) -> LayerStore:
-    """A layer store in a fresh folder below the session's storage root."""
+    """The lasting layer store that the session names, or one in a fresh folder."""
+    if lasting := spark.conf.get(STORE_SETTING, None):
+        return LayerStore(spark, lasting.rstrip("/"))
     return LayerStore(spark, fresh_location(spark, purpose))
 
 

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from clinicflow.storage import ensure_checkpoint_dir
 
 
+#: Distinct values per bucket that is ranked in one task.
+BUCKET_VALUES = 200_000
+
+
 def rank_desc(
     df: DataFrame,
     value_col: str,
@@ -41,7 +45,7 @@ def rank_desc(
     # A rank depends only on the value, so distinct values are ranked with their counts:
     # a value shared by a large share of rows becomes one row here.
     values = df.groupBy(v.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    n = max(1, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = buckets or max(1, -(-values.count() // BUCKET_VALUES))
     probs = [i / n for i in range(1, n)]
     key = F.col("__v")
     if probs:

@@ -70,7 +70,7 @@ def daily_bed_census(admissions: DataFrame, through: dt.date = CENSUS_THROUGH) -
         )
     )
     per_day = events.groupBy("day").agg(F.sum("a").cast("long").alias("admitted"), F.sum("d").cast("long").alias("discharged"))
-    calendar = valid.agg(F.min(F.to_date("admitted_at")).alias("first")).select(
+    calendar = valid.agg(F.min(F.to_date("admitted_at")).alias("first")).where(F.col("first") <= F.lit(through)).select(
         F.explode(F.sequence(F.col("first"), F.lit(through))).alias("day")
     )
     joined = calendar.join(per_day, "day", "left").fillna(0, ["admitted", "discharged"])
@@ -170,9 +170,9 @@ def diagnosis_top_k(admissions: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def ward_occupancy(admissions: DataFrame, through: dt.date = CENSUS_THROUGH) -> DataFrame:
-    """Per ward and calendar day, from the ward's first admission through ``through``:
-    admissions, discharges and patients in the ward at the end of the day. Each ward gets
+def ward_occupancy(admissions: DataFrame) -> DataFrame:
+    """Per ward and calendar day, from the ward's first admission through the latest admission
+    or discharge anywhere: admissions, discharges and patients in the ward at the end of the day. Each ward gets
     its own calendar (no ward-by-day cross product), and the running difference runs per
     ward over days only."""
     valid = admissions.where(~F.coalesce(F.col("discharged_at") < F.col("admitted_at"), F.lit(False)))
@@ -184,8 +184,11 @@ def ward_occupancy(admissions: DataFrame, through: dt.date = CENSUS_THROUGH) ->
     per_day = events.groupBy("ward", "day").agg(
         F.sum("a").cast("long").alias("admitted"), F.sum("d").cast("long").alias("discharged")
     )
-    calendar = valid.groupBy("ward").agg(F.min(F.to_date("admitted_at")).alias("first")).select(
-        "ward", F.explode(F.sequence(F.col("first"), F.lit(through))).alias("day")
+    wards = valid.groupBy("ward").agg(
+        F.min(F.to_date("admitted_at")).alias("first"), F.max(F.to_date(F.greatest("admitted_at", "discharged_at"))).alias("latest")
+    )
+    calendar = wards.withColumn("last", F.max("latest").over(Window.partitionBy())).select(
+        "ward", F.explode(F.sequence("first", "last")).alias("day")
     )
     joined = calendar.join(per_day, ["ward", "day"], "left").fillna(0, ["admitted", "discharged"])
     w = Window.partitionBy("ward").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -33,7 +33,11 @@ def _watermarks(store: LayerStore) -> DataFrame | None:
 def land_increment(raw: DataFrame, store: LayerStore, arrival_col: str = "received_at", run: RunContext | None = None) -> int:
     """Append to bronze the raw rows that arrived after the highest arrival time already
     landed (all rows on the first run), tagged with the next batch number; record the new
-    high-water mark. A run with nothing new appends nothing. Returns rows appended."""
+    high-water mark. A run with nothing new records nothing. Returns rows appended.
+
+    Each batch has a folder of its own, and its mark is taken from the rows written, during
+    the write. A run that stops before its mark is recorded is repeated under the same batch
+    number and replaces what it left behind."""
     run = run or RunContext()
     s = store.settings
     marks = _watermarks(store)
@@ -41,11 +45,12 @@ def land_increment(raw: DataFrame, store: LayerStore, arrival_col: str = "receiv
     batch = (last["b"] or 0) + 1 if last is not None else 1
     high_water = last["hw"] if last is not None else None
     new = raw if high_water is None else raw.where(F.col(arrival_col) > F.lit(high_water))
-    landed = appt.bronze_rows(new, s, run).withColumn("batch_number", F.lit(batch))
-    m = store.write(landed, "bronze", s.bronze_table, mode="append")
-    if m["rows"] == 0:
-        return 0
-    new_mark = new.agg(F.max(arrival_col)).first()[0]
-    row = (batch, run.batch_id, new_mark, m["rows"], run.started)
-    store.write(store.spark.createDataFrame([row], WATERMARK_SCHEMA), "bronze", WATERMARK_TABLE, mode="append")
-    return m["rows"]
+    written = store.write_batch(
+        appt.bronze_rows(new, s, run), "bronze", s.bronze_table, batch, high_water=F.max(F.col(arrival_col).cast("string"))
+    )
+    if written["rows"]:
+        row = (batch, run.batch_id, written["high_water"], written["rows"], run.started)
+        mark = store.spark.createDataFrame([row], WATERMARK_SCHEMA.replace("timestamp_ntz", "string"))
+        mark = mark.withColumn("high_water", F.col("high_water").cast("timestamp_ntz"))
+        store.write(mark, "bronze", WATERMARK_TABLE, mode="append")
+    return written["rows"]

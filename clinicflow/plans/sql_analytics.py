@@ -19,11 +19,11 @@ silver AS (
   SELECT department,
          count(*) AS silver_rows,
          count_if(status = 'completed') AS completed,
-         round(sum(CASE WHEN status = 'completed' THEN CAST(bill_amount AS DECIMAL(18,4)) END), 2) AS revenue
+         round(sum(CASE WHEN status = 'completed' THEN CAST(bill_amount AS DECIMAL(28,10)) END), 2) AS revenue
   FROM {silver} GROUP BY department
 ),
 dept_doctor AS (
-  SELECT department, doctor_id, sum(CAST(bill_amount AS DECIMAL(18,4))) AS rev
+  SELECT department, doctor_id, sum(CAST(bill_amount AS DECIMAL(28,10))) AS rev
   FROM {silver} WHERE status = 'completed' GROUP BY department, doctor_id
 ),
 leader AS (

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.settings import APPOINTMENTS, PipelineSettings
-from clinicflow.sources.tables import ensure_namespace, save_table, write_parquet
+from clinicflow.sources.tables import ensure_namespace, register_table, save_table, write_parquet
 from clinicflow.storage import exists as _exists
 from clinicflow.storage import list_dirs as _list_dirs
 from clinicflow.storage import touch as _touch
@@ -46,6 +46,13 @@ class LayerStore:
         self.ensure_namespaces()
         return save_table(df, self.name(layer, table), self.location(layer, table), mode, tuple(partition_by), **metrics)
 
+    def write_batch(self, df: DataFrame, layer: str, table: str, batch: int, **metrics) -> dict:
+        """Write one numbered batch of a table. Writing it again replaces it."""
+        self.ensure_namespaces()
+        written = write_parquet(df, f"{self.location(layer, table)}/batch_number={batch}", **metrics)
+        self._register(layer, table, self.location(layer, table))
+        return written
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.location(layer, table))
 
@@ -83,6 +90,4 @@ class LayerStore:
 
     def _register(self, layer: str, table: str, loc: str) -> None:
         self.ensure_namespaces()
-        name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=loc, source="parquet")
+        register_table(self.spark, self.name(layer, table), loc)

@@ -91,11 +91,12 @@ def write_parquet(
     """Write Parquet files at ``location``; return the rows written and any extra
     metrics, observed during the write itself (no second pass over the data)."""
     out, obs = observed(df, "write", **metrics)
-    writer = out.write.format("parquet").mode(mode)
+    # Replacing a folder replaces all of it, whatever overwrite mode the session prefers.
+    writer = out.write.format("parquet").mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    return {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
+    return {k: (0 if v is None else v) for k, v in obs.get.items()}
 
 
 def save_table(
@@ -107,38 +108,17 @@ def save_table(
     **metrics,
 ) -> dict:
     """Write ``df`` as the named catalog table stored at ``location`` and return the rows
-    written (``rows``) plus any extra metrics, observed during the write."""
-    _claim_table(df.sparkSession, table, location)
-    out, obs = observed(df, "save", **metrics)
-    writer = out.write.format("parquet").mode(mode).option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
-
-
-def _table_location(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
-
-
-def _same_location(a: str, b: str) -> bool:
-    strip = lambda p: p.replace("file:///", "/").replace("file:/", "/").rstrip("/")
-    return strip(a) == strip(b)
-
+    written (``rows``) plus any extra metrics, observed during the write.
 
-def _claim_table(spark: SparkSession, table: str, location: str) -> None:
-    """Point the catalog name at ``location``: an entry for the same name at another
-    location (from an earlier store) is dropped from the catalog. Tables here are
-    external, so dropping the entry leaves its files in place."""
-    current = _table_location(spark, table)
-    if current is not None and not _same_location(current, location):
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    The files come first and the catalog entry after them. A catalog that doesn't know the
+    table yet, as in a new process, therefore never makes an append replace earlier rows."""
+    written = write_parquet(df, location, mode, partition_by, **metrics)
+    register_table(df.sparkSession, table, location)
+    return written
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table)
+def register_table(spark: SparkSession, table: str, location: str) -> None:
+    """Point the catalog name at the Parquet files at ``location``, with their present columns
+    and partitions. Tables are external: an earlier entry goes without its files."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=location, source="parquet")

@@ -2,7 +2,7 @@
 WITH v AS (
   SELECT * FROM admissions WHERE NOT coalesce(discharged_at < admitted_at, false)
 ), days AS (
-  SELECT ward, CAST(unnest(generate_series(CAST(min(admitted_at) AS DATE), DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+  SELECT ward, CAST(unnest(generate_series(CAST(min(admitted_at) AS DATE), (SELECT CAST(max(greatest(admitted_at, discharged_at)) AS DATE) FROM v), INTERVAL 1 DAY)) AS DATE) AS day
   FROM v GROUP BY ward
 )
 SELECT d.ward, d.day,

@@ -7,7 +7,6 @@ test session, a folder of our own is created and registered as the checkpoint fo
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,6 +31,8 @@ def storage_root(spark: SparkSession) -> str:
         if current:
             root = current
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"name a folder that all executors share in spark.checkpoint.dir or {ROOT_SETTING}")
         root = tempfile.mkdtemp(prefix="clinicflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -48,46 +49,24 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/clinicflow/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(location: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain location, else None."""
-    if location.startswith("file:"):
-        return location[len("file:"):]
-    if "://" in location:
-        return None
-    return location
-
-
 def _fs(spark: SparkSession, location: str):
+    """The path and its file system; a path without a scheme is in Spark's default one."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    lp = local_path(location)
-    if lp is not None:
-        return os.path.exists(lp)
     path, fs = _fs(spark, location)
     return bool(fs.exists(path))
 
 
 def touch(spark: SparkSession, location: str) -> None:
-    lp = local_path(location)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        with open(lp, "w"):
-            pass
-        return
     path, fs = _fs(spark, location)
     fs.create(path, True).close()
 
 
 def list_dirs(spark: SparkSession, location: str) -> list[str]:
-    lp = local_path(location)
-    if lp is not None:
-        if not os.path.isdir(lp):
-            return []
-        return [d for d in os.listdir(lp) if os.path.isdir(os.path.join(lp, d))]
     path, fs = _fs(spark, location)
     if not fs.exists(path):
         return []
