@@ -27,37 +27,46 @@ BLOCK = 512
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Quantiles of the Gamma(2, 1) distribution, their logarithms, and the odd multipliers
-    that derive a term's hash for each sample."""
-    share = (np.arange(2**16) + 0.5) / 2**16
+def _draws() -> tuple[np.ndarray, ...]:
+    """Tables that turn 16 hash bits into variates: logarithms of Gamma(2, 1) quantiles, pairs
+    of a Gamma(2, 1) and a uniform one, what such a pair takes off for a weight of one, and the
+    odd multipliers that derive a term's hash for each sample."""
+    steps = np.arange(2**16)
+    share = (steps + 0.5) / 2**16
     low, high = np.zeros(2**16), np.full(2**16, 40.0)
     for _ in range(50):  # bisection on 1 - (1 + x) exp(-x)
         middle = (low + high) / 2
         below = 1 - (1 + middle) * np.exp(-middle) < share
         low, high = np.where(below, middle, low), np.where(below, high, middle)
-    factors = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-    return low.astype(np.float32), np.log(low).astype(np.float32), factors
+    uniform = share[steps * 40503 % 2**16]
+    factors = (mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    return *(x.astype(np.float32) for x in (np.log(low), low, uniform, low * (1 - uniform))), factors[:, None]
 
 
 def samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The 16-bit sample of each position, for distinct term hashes with positive weights."""
-    gamma, log_gamma, factors = _draws()
+    log_gamma, gamma, uniform, for_one, factors = _draws()
     best, found = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
-    position = np.arange(SAMPLES)
-    for at in range(0, len(terms), BLOCK):
-        term, log_weight = terms[at : at + BLOCK], np.log(weights[at : at + BLOCK]).astype(np.float32)[:, None]
-        draw = term[:, None] * factors >> np.uint64(16)
-        rate = gamma[draw & np.uint64(0xFFFF)]
-        shift = (draw >> np.uint64(32)).astype(np.float32) / np.float32(2**16)
-        value = log_gamma[draw >> np.uint64(16) & np.uint64(0xFFFF)]
-        rung = np.floor(log_weight / rate + shift) if log_weight.any() else np.zeros((1, 1), np.float32)
-        value -= rate * (rung - shift + 1)
-        least = value.argmin(axis=0)
-        lower = value[least, position] < best
-        best[lower] = value[least, position][lower]
-        reached = np.broadcast_to(rung, value.shape)[least, position].astype(np.int64).astype(np.uint64)
-        found[lower] = mixed(term[least] + reached * np.uint64(0x9E3779B97F4A7C15))[lower]
+    position, once = np.arange(SAMPLES), weights == 1
+    for group, logs in ((terms[once], None), (terms[~once], np.log(weights[~once]).astype(np.float32))):
+        for at in range(0, len(group), BLOCK):
+            term = group[at : at + BLOCK]
+            draw = factors * (term >> np.uint64(32)).astype(np.uint32)
+            draw ^= draw >> np.uint32(16)
+            draw *= np.uint32(0x45D9F3B)
+            draw ^= draw >> np.uint32(16)
+            value, pair = log_gamma.take(draw >> np.uint32(16)), draw & np.uint32(0xFFFF)
+            if logs is None:
+                value -= for_one.take(pair)
+            else:
+                rate, shift = gamma.take(pair), uniform.take(pair)
+                rung = np.floor(logs[at : at + BLOCK] / rate + shift)
+                value -= rate * (rung - shift + 1)
+            least = value.argmin(axis=1)
+            reached = np.uint64(0) if logs is None else rung[position, least].astype(np.int64).astype(np.uint64)
+            lower = value[position, least] < best
+            best[lower] = value[position, least][lower]
+            found[lower] = mixed(term[least] + reached * np.uint64(0x9E3779B97F4A7C15))[lower]
     return (found >> np.uint64(48)).astype(">u2")
 
 

@@ -14,9 +14,9 @@ def exact(a, b):
 
 def test_collision_rate_estimates_similarity(spark):
     rng = random.Random(5)  # made-up texts with repeated phrases, so that weights differ
-    phrases = [" ".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(80)]
     rows = []
-    for k in range(300):
+    for k in range(300):  # each with words of its own, so that errors don't repeat
+        phrases = [" ".join(f"{w}{k}" for w in rng.choices("abcdefghijklmnop", k=6)) for _ in range(80)]
         a = rng.choices(phrases, k=60)
         b = a[: rng.randint(0, 60)] + rng.choices(phrases, k=20)
         rows.append((k, " ".join(a), " ".join(b)))
