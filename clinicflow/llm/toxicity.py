@@ -44,7 +44,7 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine i
 #: Digits and signs that stand in for letters.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 LETTERS = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_]+(?:[\d@$!*#][^\W\d_]*)+")
+DISGUISED = re.compile(r"\b[^\W\d_]++(?:[\d@$!*#][^\W\d_]*+)++")
 NEAR = 6
 
 
