@@ -28,12 +28,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder with one <table>.parquet per hospital table")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--store", help="keep bronze, silver, gold and the run history in this shared folder across runs")
+    parser.add_argument("--strict", action="store_true", help="full_refresh: stop when typing would lose any text")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"clinicflow-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     if args.store:
         spark.conf.set(jobs.STORE_SETTING, args.store)
+    if args.strict:
+        spark.conf.set(jobs.STRICT_SETTING, "true")
     result = getattr(jobs, f"{args.job}_job")(spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

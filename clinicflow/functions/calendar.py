@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day parts by hour of day; any other hour (and NULL) is night.
+# Day parts by hour of day; any other hour is night, and so is NULL unless labelled.
 DAY_PARTS = (("Morning", 6, 11), ("Afternoon", 12, 16), ("Evening", 17, 20))
 NIGHT = "Night"
-# Age bands: below 18 child, below 60 adult, anything else (NULL included) senior.
+# Age bands: below 18 child, below 60 adult, anything else senior, NULL too unless labelled.
 AGE_BANDS = (("Child", 18), ("Adult", 60))
 SENIOR = "Senior"
 
@@ -19,11 +19,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def day_part(hour_col: Column) -> Column:
-    expr = None
+def day_part(hour_col: Column, missing: str = NIGHT) -> Column:
+    """Morning, Afternoon, Evening or Night; ``missing`` labels a NULL hour."""
+    expr = F.when(hour_col.isNull(), missing)
     for label, lo, hi in DAY_PARTS:
-        cond = hour_col.between(lo, hi)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+        expr = expr.when(hour_col.between(lo, hi), label)
     return expr.otherwise(NIGHT)
 
 
@@ -32,11 +32,12 @@ def is_weekend(ts: Column | str) -> Column:
     return F.dayofweek(_c(ts)).isin(1, 7)
 
 
-def age_band(age: Column | str) -> Column:
+def age_band(age: Column | str, missing: str = SENIOR) -> Column:
+    """Child, Adult or Senior; ``missing`` labels a NULL age."""
     a = _c(age)
-    expr = None
+    expr = F.when(a.isNull(), missing)
     for label, upper in AGE_BANDS:
-        expr = F.when(a < upper, label) if expr is None else expr.when(a < upper, label)
+        expr = expr.when(a < upper, label)
     return expr.otherwise(SENIOR)
 
 

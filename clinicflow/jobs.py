@@ -19,7 +19,8 @@ from clinicflow.operators.features import add_age_band, add_time_features
 from clinicflow.plans import admissions as adm
 from clinicflow.plans import appointment_marts as marts
 from clinicflow.plans import appointments as appt
-from clinicflow.plans import billing, checks, doctors, facts, gold, patients, refresh
+from clinicflow.plans import billing, checks, doctors, facts, gold, histories, patients, refresh, strict_typing
+from clinicflow.run import RunContext, version_tag
 from clinicflow.settings import APPOINTMENTS
 from clinicflow.sources.layers import LayerStore
 from clinicflow.sources.tables import HOSPITAL_TABLES, read_parquet_table
@@ -28,6 +29,8 @@ from clinicflow.storage import fresh_location
 S = APPOINTMENTS
 #: Session setting that names the folder of a lasting layer store.
 STORE_SETTING = "clinicflow.store"
+#: Session setting that makes a full refresh refuse text that typing would lose.
+STRICT_SETTING = "clinicflow.strict"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,7 +44,12 @@ def raw_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver appointments computed from the raw feed."""
+    """Silver appointments: as published in the lasting store that the session names, if it
+    holds any, else computed from the raw feed."""
+    if lasting := spark.conf.get(STORE_SETTING, None):
+        store = LayerStore(spark, lasting.rstrip("/"))
+        if store.current_version_location("silver", S.silver_table):
+            return store.read_current("silver", S.silver_table)
     return appt.silver_from_raw(raw_appointments(spark, tables_dir))
 
 
@@ -403,24 +411,15 @@ def enforce_quality_gate(spark, tables_dir):
 
 
 def gold_consistency_check_job(spark, tables_dir):
-    """Completed silver rows against the record totals of the three gold marts, built in
-    one plan so the silver computation is shared by all four branches."""
-    done = appt.completed(silver(spark, tables_dir))
-    parts = [
-        done.select(F.lit("completed_silver").alias("k"), F.lit(1).cast("long").alias("n")),
-        gold.entity_kpis(done).select(F.lit("entity_records").alias("k"), F.col("total_records").alias("n")),
-        gold.category_kpis(done).select(F.lit("category_records").alias("k"), F.col("total_records").alias("n")),
-        gold.daily_trends(done).select(F.lit("daily_records").alias("k"), F.col("daily_records").alias("n")),
-    ]
-    totals = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    names = ("completed_silver", "entity_records", "category_records", "daily_records")
-    row = totals.agg(*[F.coalesce(F.sum(F.when(F.col("k") == k, F.col("n"))), F.lit(0)).cast("long").alias(k) for k in names])
-    same = (
-        (F.col("completed_silver") == F.col("entity_records"))
-        & (F.col("completed_silver") == F.col("category_records"))
-        & (F.col("completed_silver") == F.col("daily_records"))
-    )
-    return row.withColumn("consistent", same)
+    """Completed silver rows against the record totals of the three gold tables, all as stored.
+    Without a lasting store that holds them, they are built aside first."""
+    store = new_store(spark, "consistency")
+    if store.current_version_location("silver", S.silver_table) is None:
+        store, version = LayerStore(spark, fresh_location(spark, "consistency")), version_tag(RunContext())
+        store.write_version(silver(spark, tables_dir), "silver", S.silver_table, version)
+        store.publish_version("silver", S.silver_table, version)
+        refresh.publish_gold(store)
+    return checks.gold_consistency(store)
 
 
 # Layer writes and the refresh.
@@ -428,16 +427,12 @@ def gold_consistency_check_job(spark, tables_dir):
 def bronze_landing_job(spark, tables_dir):
     """Land raw appointments as bronze (gated) and return the stored bronze rows."""
     store = new_store(spark, "refresh")
-    from clinicflow.run import RunContext
-
     refresh.land_bronze(raw_appointments(spark, tables_dir), store, RunContext())
     return store.read("bronze", S.bronze_table)
 
 
 def silver_appointments_job(spark, tables_dir):
     """Land bronze, then clean, gate and publish silver; returns the published silver."""
-    from clinicflow.run import RunContext
-
     store = new_store(spark, "refresh")
     run = RunContext()
     refresh.land_bronze(raw_appointments(spark, tables_dir), store, run)
@@ -455,8 +450,6 @@ def silver_quarantine_job(spark, tables_dir):
 
 def gold_publish_job(spark, tables_dir):
     """Publish the three gold tables from silver; returns what each stored table holds."""
-    from clinicflow.run import RunContext
-
     store = new_store(spark, "refresh")
     run = RunContext()
     refresh.land_bronze(raw_appointments(spark, tables_dir), store, run)
@@ -466,8 +459,10 @@ def gold_publish_job(spark, tables_dir):
 
 
 def full_refresh_job(spark, tables_dir):
-    """One full refresh into a fresh store; returns its audit row."""
-    return refresh.full_refresh(raw_appointments(spark, tables_dir), new_store(spark, "refresh"))
+    """One full refresh; returns its audit row. The session setting ``clinicflow.strict`` stops
+    it for text that typing would lose."""
+    strict = spark.conf.get(STRICT_SETTING, "false") == "true"
+    return refresh.full_refresh(raw_appointments(spark, tables_dir), new_store(spark, "refresh"), strict=strict)
 
 
 def run_audit_job(spark, tables_dir):
@@ -480,19 +475,15 @@ def run_audit_job(spark, tables_dir):
 
 
 def appointment_change_merge_job(spark, tables_dir):
-    """Silver appointments with the change feed applied, written as a new silver version
-    and read back."""
+    """Apply the change feed to the silver appointments, publish them with all their columns,
+    and return what a change can touch."""
     from clinicflow.plans import changes
-    from clinicflow.run import RunContext, version_tag
 
-    changed = changes.apply_changes(
-        silver(spark, tables_dir), changes.change_summary(table(spark, tables_dir, "appointment_changes"))
-    )
-    store = new_store(spark, "changes")
-    version = version_tag(RunContext())
-    store.write_version(changed, "silver", "appointments_merged", version)
-    store.publish_version("silver", "appointments_merged", version)
-    return store.read_current("silver", "appointments_merged")
+    summary = changes.change_summary(table(spark, tables_dir, "appointment_changes"))
+    store, version = new_store(spark, "changes"), version_tag(RunContext())
+    store.write_version(changes.apply_changes(silver(spark, tables_dir), summary), "silver", S.silver_table, version)
+    store.publish_version("silver", S.silver_table, version)
+    return store.read_current("silver", S.silver_table).select(*changes.MERGED_COLUMNS)
 
 
 def raw_schema_check_job(spark, tables_dir):
@@ -556,3 +547,50 @@ def ward_occupancy_job(spark, tables_dir):
 def doctor_patient_continuity_job(spark, tables_dir):
     """Share of each patient's completed visits seen by their most frequent doctor."""
     return marts.doctor_patient_continuity(completed(spark, tables_dir))
+
+
+def strict_typing_job(spark, tables_dir):
+    """Raw text values that typing would turn into NULL, written as a report and read back."""
+    return strict_typing.report_lost_values(raw_appointments(spark, tables_dir), new_store(spark, "typing"))
+
+
+def visit_load_profile_job(spark, tables_dir):
+    """Appointments, no-shows and waits by department, weekend, part of day and age group."""
+    return marts.visit_load_profile(silver(spark, tables_dir))
+
+
+def doctor_utilisation_job(spark, tables_dir):
+    """Completed appointments per working day of every active doctor."""
+    return doctors.doctor_utilisation(completed(spark, tables_dir), table(spark, tables_dir, "doctors"))
+
+
+def invoices_silver_job(spark, tables_dir):
+    """Cleaned invoices, written as the invoices silver table and read back."""
+    store = new_store(spark, "invoices")
+    store.write(billing.invoices_silver(table(spark, tables_dir, "invoices")), "silver", "invoices")
+    return store.read("silver", "invoices")
+
+
+def stay_cost_by_diagnosis_job(spark, tables_dir):
+    """What hospital stays cost per diagnosis and currency."""
+    return billing.stay_cost_by_diagnosis(table(spark, tables_dir, "admissions"), table(spark, tables_dir, "invoices"))
+
+
+def revenue_restatement_job(spark, tables_dir):
+    """Completed appointments and revenue per month, at its close and now."""
+    return histories.revenue_restatement(raw_appointments(spark, tables_dir))
+
+
+def patient_timeline_job(spark, tables_dir):
+    """Appointments, stays and invoices of each patient in order."""
+    return histories.patient_timeline(
+        silver(spark, tables_dir), table(spark, tables_dir, "admissions"), table(spark, tables_dir, "invoices")
+    )
+
+
+def person_master_job(spark, tables_dir):
+    """One best record per person; writes it and the person of every patient id as silver tables."""
+    store, rows = new_store(spark, "persons"), table(spark, tables_dir, "patients")
+    store.write(patients.patient_record_linkage(rows).select("patient_id", "person_id"), "silver", "patient_persons")
+    store.write(patients.person_master(rows, store.read("silver", "patient_persons")), "silver", "person_master")
+    return store.read("silver", "person_master")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import MICROS_PER_DAY, days_between, month_start
@@ -15,6 +15,11 @@ READMISSION_WINDOW_HOURS = 720
 CENSUS_THROUGH = dt.date(2024, 12, 31)
 
 
+def finished_stay(value: Column) -> Column:
+    """``value`` for a stay that ended no earlier than it began, else NULL."""
+    return F.when(F.col("discharged_at") >= F.col("admitted_at"), value)
+
+
 def admissions_silver(admissions: DataFrame) -> DataFrame:
     """Standardised labels, open and impossible-stay flags, and stay length in days
     (NULL while open or when discharge precedes admission)."""
@@ -31,7 +36,7 @@ def admissions_silver(admissions: DataFrame) -> DataFrame:
         "discharged_at",
         dis.isNull().alias("is_open"),
         invalid.alias("invalid_stay"),
-        F.when(dis.isNotNull() & ~invalid, days_between(adm, dis)).alias("stay_days"),
+        finished_stay(days_between(adm, dis)).alias("stay_days"),
     )
 
 

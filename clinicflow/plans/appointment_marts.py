@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.calendar import month_start
 from clinicflow.functions.money import as_money, exact_mean, exact_sum, ratio, rounded, rounded_sum
 from clinicflow.functions.text import lower_trim, title_words
+from clinicflow.operators.features import add_age_band, add_time_features
 from clinicflow.operators.trends import add_trend
 from clinicflow.plans.gold import daily_totals
 
@@ -206,24 +207,29 @@ def monthly_department_revenue(completed: DataFrame) -> DataFrame:
 def revenue_rollup(completed: DataFrame) -> DataFrame:
     """Revenue by department and treatment with department subtotals and a grand total.
 
-    Detail groups are aggregated first with exact sums; the rollup then runs over those
-    few rows, and ``grouping_id`` tells subtotal rows from real NULL groups."""
+    Detail groups are aggregated first with exact sums; subtotals and the total add up those
+    few rows. Without appointments the total row alone remains, with zeros."""
     detail = completed.groupBy("department", title_words("treatment").alias("treatment")).agg(
         F.count(F.lit(1)).alias("records"), exact_sum("bill_amount").alias("revenue_exact")
     )
-    rolled = detail.rollup("department", "treatment").agg(
-        F.sum("records").alias("records"),
-        F.sum("revenue_exact").alias("revenue_exact"),
-        F.grouping_id().alias("gid"),
-    )
-    level = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "department").otherwise("total")
-    return rolled.select(
-        level.alias("level"),
-        "department",
-        "treatment",
-        F.col("records").cast("long").alias("records"),
-        rounded(F.col("revenue_exact"), 2).alias("revenue"),
+    rows = (F.sum("records").alias("records"), F.sum("revenue_exact").alias("revenue_exact"))
+    none = F.lit(None).cast("string")
+    levels = (
+        ("detail", detail),
+        ("department", detail.groupBy("department").agg(*rows).withColumn("treatment", none)),
+        ("total", detail.agg(*rows).withColumns({"department": none, "treatment": none})),
     )
+    frames = [
+        df.select(
+            F.lit(level).alias("level"),
+            "department",
+            "treatment",
+            F.coalesce("records", F.lit(0)).alias("records"),
+            rounded(F.coalesce("revenue_exact", F.lit(0)), 2).alias("revenue"),
+        )
+        for level, df in levels
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
 def treatment_trends(completed: DataFrame) -> DataFrame:
@@ -235,16 +241,33 @@ def treatment_trends(completed: DataFrame) -> DataFrame:
     return out.select("treatment", "event_date", "daily_records", "daily_revenue", "running_total", "prev", "trend")
 
 
-def approx_total_patients(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients overall and per department (HyperLogLog++ sketches
-    merged across tasks), with exact record counts."""
-    rolled = silver.rollup("department").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"),
-        F.count(F.lit(1)).alias("records"),
-        F.grouping_id().alias("gid"),
+def approx_total_patients(silver: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct patients overall and per department, with exact record counts.
+
+    Each department has a HyperLogLog sketch of 2 ** ``precision`` registers (an error of
+    about 1%); the overall count merges the sketches. Its row is there without appointments too."""
+    parts = silver.groupBy("department").agg(
+        F.hll_sketch_agg("patient_id", precision).alias("sketch"), F.count(F.lit(1)).alias("records")
+    )
+    total = parts.agg(F.hll_union_agg("sketch").alias("sketch"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
+    every = parts.withColumn("scope", F.lit("department")).unionByName(
+        total.withColumns({"scope": F.lit("all"), "department": F.lit(None).cast("string")})
+    )
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double")
+    return every.select("scope", "department", estimate.alias("approx_patients"), "records")
+
+
+def visit_load_profile(silver: DataFrame, missing: str = "Unknown") -> DataFrame:
+    """Appointments, no-shows and mean wait per department, weekend, part of day and age group.
+
+    Unlike silver, visits without a time and patients without an age are labelled ``missing``."""
+    labelled = add_age_band(add_time_features(silver, "visit_date", missing), "age", missing=missing)
+    return labelled.groupBy("department", "is_weekend", "time_of_day", "age_group").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.count_if(_status_is("completed")).alias("completed"),
+        F.count_if(_status_is("no_show")).alias("no_shows"),
+        exact_mean("wait_time_mins", 2).alias("avg_wait_mins"),
     )
-    scope = F.when(F.col("gid") == 1, "all").otherwise("department")
-    return rolled.select(scope.alias("scope"), "department", "approx_patients", "records")
 
 
 def duplicate_versions_report(raw: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.calendar import month_start
+from clinicflow.functions.calendar import MICROS_PER_DAY, days_between, month_start
 from clinicflow.functions.money import as_money, exact_sum, rounded
 from clinicflow.functions.text import lower_trim, upper_trim
+from clinicflow.plans.admissions import finished_stay
 
 
 def live_invoices(invoices: DataFrame) -> DataFrame:
@@ -109,3 +110,66 @@ def invoice_aging(invoices: DataFrame) -> DataFrame:
         rounded(F.sum(outstanding), 2).alias("outstanding"),
         F.max(age).alias("oldest_days"),
     )
+
+
+def _finite(column: str) -> Column:
+    """The value, or NULL when it is NaN or infinite."""
+    c = F.col(column)
+    return F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c)
+
+
+def invoices_silver(invoices: DataFrame) -> DataFrame:
+    """Every invoice with standardised labels, amount paid, balance and time to payment.
+
+    Missing, NaN and infinite payments count as 0. A payment dated before its invoice is
+    flagged and has no time to payment."""
+    paid = sum((F.coalesce(as_money(_finite(c)), F.lit(0)) for c in ("insurer_paid", "patient_paid")), F.lit(0))
+    invalid = F.coalesce(F.col("paid_at") < F.col("issued_at"), F.lit(False))
+    return invoices.select(
+        "invoice_id",
+        "patient_id",
+        "appointment_id",
+        "admission_id",
+        "issued_at",
+        "paid_at",
+        "amount",
+        rounded(paid, 2).alias("paid"),
+        rounded(as_money(_finite("amount")) - paid, 2).alias("balance"),
+        upper_trim("currency").alias("currency"),
+        lower_trim("payment_method").alias("payment_method"),
+        lower_trim("status").alias("status"),
+        (F.col("amount") < 0).alias("is_credit_note"),
+        invalid.alias("invalid_payment"),
+        F.when(~invalid, days_between("issued_at", "paid_at")).alias("days_to_pay"),
+    )
+
+
+def stay_cost_by_diagnosis(admissions: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Amounts invoiced for hospital stays per diagnosis and currency, per stay and per day.
+
+    Invoices are summed per stay before they meet the stays, so that a stay with several
+    invoices counts once. Stays without a valid end count in ``per_stay`` but not ``per_day``."""
+    bills = (
+        live_invoices(invoices)
+        .where(_finite("amount").isNotNull())
+        .groupBy("admission_id", upper_trim("currency").alias("currency"))
+        .agg(exact_sum("amount").alias("billed"))
+    )
+    micros = finished_stay(F.timestamp_diff("MICROSECOND", "admitted_at", "discharged_at"))
+    stays = admissions.select("admission_id", "diagnosis_code", micros.alias("micros"))
+    costs = stays.join(bills, "admission_id").groupBy("diagnosis_code", "currency").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.sum("billed").alias("billed"),
+        F.sum(F.when(F.col("micros").isNotNull(), F.col("billed"))).cast("double").alias("billed_with_days"),
+        (F.sum("micros") / MICROS_PER_DAY).alias("days"),
+    )
+    all_stays = stays.groupBy(F.col("diagnosis_code").alias("diagnosis")).agg(F.count(F.lit(1)).alias("all_stays"))
+    return costs.join(all_stays, F.col("diagnosis_code").eqNullSafe(F.col("diagnosis"))).select(
+        "diagnosis_code",
+        "currency",
+        "all_stays",
+        "stays",
+        rounded(F.col("billed"), 2).alias("invoiced"),
+        (F.col("billed").cast("double") / F.col("stays")).alias("per_stay"),
+        F.try_divide("billed_with_days", "days").alias("per_day"),
+    )

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from clinicflow.functions.parsing import lenient_double, positive_finite
 from clinicflow.functions.text import lower_trim, upper_trim
 
-SUMMARY_COLUMNS = ("appointment_id", "last_change", "last_status", "last_amount")
+#: What a change can touch, with the columns that identify the appointment.
+MERGED_COLUMNS = ("appointment_id", "doctor_id", "status", "bill_amount", "last_change_at")
 
 
 def change_summary(changes: DataFrame) -> DataFrame:
@@ -55,16 +56,16 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
 
 def apply_changes(silver: DataFrame, summary: DataFrame) -> DataFrame:
     """Silver rows with their changes applied: deleted appointments removed, status and
-    amount updated, and the time of the last change. Changes for unknown appointments are
-    ignored. Both sides hold one row per key, so the join has no hot keys."""
-    joined = silver.select("appointment_id", "doctor_id", "status", "bill_amount").join(
-        summary, "appointment_id", "left"
-    )
+    amount updated, and the time of the last change in ``last_change_at``. Other columns stay.
+    Changes for unknown appointments are ignored, and applying the same ones again changes
+    nothing. Both sides hold one row per key, so the join has no hot keys."""
+    if "last_change_at" not in silver.columns:
+        silver = silver.withColumn("last_change_at", F.lit(None))
+    joined = silver.join(summary, "appointment_id", "left")
     deleted = F.coalesce(F.col("last_change.v.op") == "D", F.lit(False))
-    return joined.where(~deleted).select(
-        "appointment_id",
-        "doctor_id",
-        F.coalesce(F.col("last_status.v"), F.col("status")).alias("status"),
-        F.coalesce(F.col("last_amount.v"), F.col("bill_amount")).alias("bill_amount"),
-        F.col("last_change.v.changed_at").alias("last_change_at"),
-    )
+    changed = {
+        "status": F.coalesce("last_status.v", "status"),
+        "bill_amount": F.coalesce("last_amount.v", "bill_amount"),
+        "last_change_at": F.coalesce("last_change.v.changed_at", "last_change_at"),
+    }
+    return joined.where(~deleted).withColumns(changed).select(silver.columns)

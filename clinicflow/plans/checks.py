@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import quality as q
 from clinicflow.settings import APPOINTMENTS, PipelineSettings
+from clinicflow.sources.layers import LayerStore
 
 # Identifying column(s) checked for uniqueness, per table.
 UNIQUE_COLUMNS = (
@@ -157,3 +158,20 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
             ).select(F.lit(f"{table}.{column}").alias("reference"), "checked_rows", "orphan_rows", "orphan_values")
         )
     return _union(frames)
+
+
+def gold_consistency(store: LayerStore) -> DataFrame:
+    """One row: completed appointments in stored silver, the record totals of the three gold
+    tables, and whether all four are equal."""
+    s = store.settings
+    done = store.read_current("silver", s.silver_table).where(F.col(s.status) == s.completed_value)
+    totals = {"completed_silver": done.agg(F.count(F.lit(1)))}
+    for name, table, records in (
+        ("entity_records", s.entity_table, "total_records"),
+        ("category_records", s.category_table, "total_records"),
+        ("daily_records", s.daily_table, "daily_records"),
+    ):
+        totals[name] = store.read("gold", table).agg(F.coalesce(F.sum(records), F.lit(0)))
+    rows = _union([df.toDF("n").withColumn("name", F.lit(name)) for name, df in totals.items()])
+    one = rows.agg(*[F.max(F.when(F.col("name") == name, F.col("n"))).alias(name) for name in totals])
+    return one.withColumn("consistent", F.array_min(F.array(*totals)) == F.array_max(F.array(*totals)))

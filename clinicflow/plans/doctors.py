@@ -53,3 +53,32 @@ def doctor_performance(silver: DataFrame, doctors: DataFrame) -> DataFrame:
         F.coalesce(rounded(F.col("__revenue"), 2), F.lit(0.0)).alias("revenue"),
         "avg_rating",
     )
+
+
+def doctor_utilisation(completed: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Completed appointments per working day of every active doctor in the register.
+
+    Working days are the weekdays on which anyone has a completed appointment. ``load`` is the
+    doctor's share of what the average active doctor completes: 1 is average, 0 is idle.
+    Appointments are counted per doctor and day first, so a busy doctor adds a row a day."""
+    per_day = (
+        completed.where(F.weekday("event_date") < 5)
+        .groupBy("doctor_id", "event_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_doctor = per_day.groupBy("doctor_id").agg(
+        F.sum("n").alias("completed"), F.count(F.lit(1)).alias("days_worked"), F.max("n").alias("busiest_day")
+    )
+    active = doctors.where("is_active").select("doctor_id", "full_name").join(per_doctor, "doctor_id", "left")
+    active = active.fillna(0, ["completed", "days_worked", "busiest_day"])
+    average = active.agg(F.avg("completed")).scalar()
+    return active.withColumn("working_days", per_day.agg(F.count_distinct("event_date")).scalar()).select(
+        "doctor_id",
+        "full_name",
+        "completed",
+        "days_worked",
+        "busiest_day",
+        F.coalesce("working_days", F.lit(0)).alias("working_days"),
+        F.try_divide("completed", "working_days").alias("per_working_day"),
+        F.try_divide(F.col("completed"), average).alias("load"),
+    )

@@ -21,6 +21,7 @@ from clinicflow.operators import quality as q
 from clinicflow.plans import appointments as appt
 from clinicflow.plans import gold
 from clinicflow.plans.checks import silver_checks
+from clinicflow.plans.strict_typing import require_typed
 from clinicflow.run import RunContext, version_tag
 from clinicflow.sources.layers import LayerStore
 
@@ -121,12 +122,15 @@ def append_audit(store: LayerStore, run: RunContext, ended: datetime, counts: Ru
     store.write(audit, "gold", s.audit_table, mode="append")
 
 
-def full_refresh(raw: DataFrame, store: LayerStore, run: RunContext | None = None) -> DataFrame:
+def full_refresh(raw: DataFrame, store: LayerStore, run: RunContext | None = None, strict: bool = False) -> DataFrame:
     """Land, clean, publish and audit. On failure the audit row records the error and
-    the counts of finished layers, and the original error is raised again."""
+    the counts of finished layers, and the original error is raised again. With ``strict``,
+    text that typing would lose stops the run before any layer changes."""
     run = run or RunContext()
     counts = RunCounts()
     try:
+        if strict:
+            require_typed(raw, store)
         counts.bronze = land_bronze(raw, store, run)
         counts.silver = publish_silver(store, run)
         counts.silver_done = True

@@ -6,7 +6,7 @@ shape only needs another instance.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,8 @@ class PipelineSettings:
     tiers: tuple[tuple[str, int], ...] = (("Gold", 3), ("Silver", 10))
     bottom_tier: str = "Bronze"
 
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
-
     def with_(self, **changes) -> "PipelineSettings":
         return replace(self, **changes)
 
-    def qualified(self, db: str, table: str) -> str:
-        return f"{db}.{table}"
-
 
 APPOINTMENTS = PipelineSettings()

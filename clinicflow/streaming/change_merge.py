@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clinicflow.plans.changes import apply_changes, change_summary, merge_summaries
+from clinicflow.plans.changes import MERGED_COLUMNS, apply_changes, change_summary, merge_summaries
 
 
 def merge_stream(
@@ -41,4 +41,4 @@ def merge_stream(
 def merged_silver(spark: SparkSession, silver: DataFrame, target: str) -> DataFrame:
     """Silver with every change emitted so far applied."""
     emitted = spark.read.parquet(target).drop("micro_batch")
-    return apply_changes(silver, merge_summaries(emitted))
+    return apply_changes(silver, merge_summaries(emitted)).select(*MERGED_COLUMNS)
