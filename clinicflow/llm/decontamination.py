@@ -2,10 +2,11 @@
 
 1. Triples of neighbouring words are taken from every test item, and one pass over the
    training texts counts the documents that hold each.
-2. Those that are rare for their item become its seeds. An item that is quoted everywhere
-   keeps seeds too, as its triples are measured against each other.
-3. A second pass looks the seeds up in every text and aligns the item with the passage
-   around them (Smith-Waterman), so copies with changed, missing or added words still score.
+2. Those that are rare for their item or for the few words around them become its seeds, so
+   every stretch of an item has seeds, however often it is quoted.
+3. A second pass looks the triples up in every text. One seed, or two common triples close
+   together, mark a passage that may hold the item. The item is aligned with that passage
+   (Smith-Waterman), so copies with changed, missing or added words still score.
 
 The test items are a stated query set. They are taken in blocks of bounded size; each block
 is sent to the executors and meets all training texts, which never leave their partitions.
@@ -14,7 +15,6 @@ is sent to the executors and meets all training texts, which never leave their p
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
@@ -33,8 +33,12 @@ LEAST_WORDS = 8
 ENOUGH_WORDS = 40
 #: Words of test items per block. Word numbers below 2**21 let a triple fit into 63 bits.
 BLOCK_WORDS = 1_000_000
-#: A triple is rare if no more documents hold it than so many times its item's median.
+#: A triple is rare if no more documents hold it than so many times its item's median, or so
+#: many times the least of the ``STRETCH`` triples it is among.
 RARE = 4
+STRETCH = 8
+#: Places where triples of items meet a text that are looked at together.
+HITS = 1_000_000
 SIMPLE_WORD = re.compile(r"\w+")
 MATCHES = "doc_id long, item_id long, score double, start_word long, end_word long"
 
@@ -52,13 +56,18 @@ class Items:
                 self.words.append(np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in found]))
         owners = [(code, item, at) for item, words in enumerate(self.words) for at, code in enumerate(triples(words)[1])]
         self.codes, self.items, self.offsets = (np.array(x, np.int64) for x in (zip(*sorted(owners)) if owners else ([], [], [])))
+        self.lengths = np.array([len(words) for words in self.words], np.int64)
+        self.seeds = np.ones(len(self.codes), bool)
 
-    def rare_only(self, documents: dict[int, int]) -> None:
-        """Keep the triples that are rare for their item, given how many documents hold each."""
-        held = np.array([documents.get(c, 0) for c in self.codes.tolist()], np.int64)
-        usual = pd.Series(held).groupby(self.items).transform("median").to_numpy()
-        keep = held <= RARE * np.maximum(1, usual)
-        self.codes, self.items, self.offsets = self.codes[keep], self.items[keep], self.offsets[keep]
+    def choose_seeds(self, documents: dict[int, int]) -> None:
+        """Mark the triples that are rare where they stand, given how many documents hold each.
+
+        Triples that no document holds find nothing, so they don't count as the least.
+        """
+        held = pd.Series([documents.get(c, 0) for c in self.codes.tolist()], dtype="float64")
+        usual = held.groupby(self.items).transform("median")
+        least = held.where(held > 0).groupby([self.items, self.offsets // STRETCH]).transform("min").fillna(0)
+        self.seeds = (held <= RARE * np.maximum(1, np.maximum(usual, least))).to_numpy(bool)
 
     def read(self, text: str | None) -> np.ndarray:
         """The text's words as numbers; 0 for words that no item has."""
@@ -93,18 +102,29 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 def passages(items: Items, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """``item, start, end``: where in a text each item may lie, by the seeds found there."""
+    """``item, start, end``: where in a text each item may lie, by the triples found there."""
     at, codes = triples(words)
     low, high = np.searchsorted(items.codes, codes), np.searchsorted(items.codes, codes, side="right")
-    starts = defaultdict(list)
-    for hit in np.flatnonzero(high > low):
-        for owner in range(low[hit], high[hit]):
-            starts[items.items[owner]].append(at[hit] - items.offsets[owner])
-    for item, begins in starts.items():
-        length = len(items.words[item])
-        begins = np.sort(begins)
-        for group in np.split(begins, np.flatnonzero(np.diff(begins) > length) + 1):
-            yield item, max(0, int(group[0]) - length // 2), int(group[-1]) + length + length // 2
+    at, low, owners = at[high > low], low[high > low], (high - low)[high > low]
+    firsts = np.unique(np.cumsum(owners) // HITS, return_index=True)[1]
+    for first, end in zip(firsts, [*firsts[1:], len(at)]):
+        first = np.searchsorted(at, at[first] - items.lengths.max())  # no passage is torn between two parts
+        yield from _places(items, at[first:end], low[first:end], owners[first:end])
+
+
+def _places(items: Items, at: np.ndarray, low: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    hit = np.arange(owners.sum()) + np.repeat(low - np.cumsum(owners) + owners, owners)
+    item, begin = items.items[hit], np.repeat(at, owners) - items.offsets[hit]
+    order = np.lexsort((begin, item))
+    hit, item, begin = hit[order], item[order], begin[order]
+    apart = (np.diff(item) != 0) | (np.diff(begin) > items.lengths[item[1:]])
+    first = np.concatenate(([0], np.flatnonzero(apart) + 1))
+    last = np.append(first[1:], len(hit)) - 1
+    offsets = items.offsets[hit]
+    several = np.maximum.reduceat(offsets, first) > np.minimum.reduceat(offsets, first)
+    for k in np.flatnonzero(several | np.logical_or.reduceat(items.seeds[hit], first)):
+        length = int(items.lengths[item[first[k]]])
+        yield int(item[first[k]]), max(0, int(begin[first[k]]) - length // 2), int(begin[last[k]]) + length + length // 2
 
 
 def _count(items) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -131,8 +151,11 @@ def _match(items, least_score: float) -> Callable[[Iterator[pd.DataFrame]], Iter
                 words = block.read(text)
                 for item, start, end in passages(block, words):
                     own, passage = block.words[item], words[start:end]
+                    whole = 2 * min(len(own), ENOUGH_WORDS)
+                    if 2 * np.isin(own, passage).sum() / whole < least_score:
+                        continue  # too few common words for any alignment
                     points, stop = align(own, passage)
-                    score = min(1.0, points / (2 * min(len(own), ENOUGH_WORDS)))
+                    score = min(1.0, points / whole)
                     if score >= least_score and score > rows.get((row, item), (0, 0, 0.0))[2]:
                         begin = stop - align(own[::-1], passage[:stop][::-1])[1]
                         rows[row, item] = (doc, block.ids[item], score, start + begin, start + stop)
@@ -157,7 +180,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
         index = Items([r["item_id"] for r in block], [r["text"] for r in block])
         held = map_frames(texts, _count(spark.sparkContext.broadcast(index)), "code long, documents long")
-        index.rare_only({r["code"]: r["n"] for r in held.groupBy("code").agg(F.sum("documents").alias("n")).collect()})
+        index.choose_seeds({r["code"]: r["n"] for r in held.groupBy("code").agg(F.sum("documents").alias("n")).collect()})
         found.append(map_frames(texts, _match(spark.sparkContext.broadcast(index), least_score), MATCHES))
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], MATCHES)
 

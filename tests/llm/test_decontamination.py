@@ -26,6 +26,7 @@ def test_alignment_matches_full_table():
 
 def test_planted_items_are_found(spark, monkeypatch):
     monkeypatch.setattr(dc, "BLOCK_WORDS", 400)  # several blocks
+    monkeypatch.setattr(dc, "HITS", 20)
     rng = random.Random(2)
     items = [(k, " ".join(rng.choices(WORDS, k=rng.randint(12, 70)))) for k in range(30)] + [(90, None), (91, "two words"), (92, "")]
     rows, planted = [(0, None), (1, ""), (2, "the of and to " * 4000)], {}
@@ -53,6 +54,20 @@ def test_planted_items_are_found(spark, monkeypatch):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, _ in rows} - set(planted)
 
 
+def test_parts_of_items_copied_often(spark):
+    """Made-up texts: one half of an item in many documents, the other half in none, and an
+    edited copy in many documents beside one faithful copy."""
+    rng = random.Random(3)
+    items = [[f"i{k}x{n}" for n in range(60)] for k in range(2)]
+    changed = ["changed" if n % 4 == 3 else w for n, w in enumerate(items[1])]
+    bodies = [items[0][:25]] * 12 + [items[1]] + [changed] * 12
+    rows = [(k, " ".join(rng.choices(WORDS, k=50) + body + rng.choices(WORDS, k=50))) for k, body in enumerate(bodies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in dc.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(k, int(k >= 12)) for k in range(25)}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
