@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from clinicflow.llm.tables import map_frames
 
 SEED_WORDS = 3
-#: Items with fewer words are too short to tell a copy from chance, and match nothing.
+#: Items with fewer words are too short to tell an edited copy from chance, and match only word
+#: for word. One or two words are no passage and match nothing.
 LEAST_WORDS = 8
 #: Copying so many words counts as much as copying a whole item that is longer.
 ENOUGH_WORDS = 40
@@ -40,9 +41,23 @@ STRETCH = 8
 #: Places where triples of items meet a text that are looked at together.
 HITS = 1_000_000
 SIMPLE_WORD = re.compile(r"\w+")
+#: Letters of scripts that put no blanks between words (Thai, Lao, Burmese, Khmer, Japanese,
+#: Chinese). Each counts as a word.
+UNSPACED = (
+    "[\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u109d\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af]"
+)
+UNSPACED_LETTER = re.compile(UNSPACED)
 MATCHES = "doc_id long, item_id long, score double, start_word long, end_word long"
 
 
+def simple_words(text: str | None) -> list[str]:
+    """The text's ``\\w+`` words in lower case, with a word per letter in scripts without blanks."""
+    text = (text or "").lower()
+    return SIMPLE_WORD.findall(text if text.isascii() else UNSPACED_LETTER.sub(r" \g<0> ", text))
+
+
 class Items:
     """A block of test items as word numbers, with an index of their triples."""
 
@@ -50,8 +65,8 @@ class Items:
         self.numbers: dict[str, int] = {}
         self.ids, self.words = [], []
         for item, text in zip(ids, texts):
-            found = SIMPLE_WORD.findall((text or "").lower())
-            if len(found) >= LEAST_WORDS:
+            found = simple_words(text)
+            if len(found) >= SEED_WORDS:
                 self.ids.append(item)
                 self.words.append(np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in found]))
         owners = [(code, item, at) for item, words in enumerate(self.words) for at, code in enumerate(triples(words)[1])]
@@ -68,10 +83,11 @@ class Items:
         usual = held.groupby(self.items).transform("median")
         least = held.where(held > 0).groupby([self.items, self.offsets // STRETCH]).transform("min").fillna(0)
         self.seeds = (held <= RARE * np.maximum(1, np.maximum(usual, least))).to_numpy(bool)
+        self.seeds |= self.lengths[self.items] < LEAST_WORDS
 
     def read(self, text: str | None) -> np.ndarray:
         """The text's words as numbers; 0 for words that no item has."""
-        found = SIMPLE_WORD.findall(text.lower()) if text else []
+        found = simple_words(text)
         return np.fromiter(map(self.numbers.get, found, repeat(0)), np.int64, len(found))
 
 
@@ -101,6 +117,14 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def find_exactly(item: np.ndarray, passage: np.ndarray) -> int | None:
+    """Where ``passage`` first holds all words of ``item`` in a row."""
+    if len(passage) < len(item):
+        return None
+    found = np.flatnonzero((np.lib.stride_tricks.sliding_window_view(passage, len(item)) == item).all(axis=1))
+    return int(found[0]) if len(found) else None
+
+
 def passages(items: Items, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """``item, start, end``: where in a text each item may lie, by the triples found there."""
     at, codes = triples(words)
@@ -151,6 +175,11 @@ def _match(items, least_score: float) -> Callable[[Iterator[pd.DataFrame]], Iter
                 words = block.read(text)
                 for item, start, end in passages(block, words):
                     own, passage = block.words[item], words[start:end]
+                    if len(own) < LEAST_WORDS:
+                        begin = find_exactly(own, passage)
+                        if begin is not None and (row, item) not in rows:
+                            rows[row, item] = (doc, block.ids[item], 1.0, start + begin, start + begin + len(own))
+                        continue
                     whole = 2 * min(len(own), ENOUGH_WORDS)
                     if 2 * np.isin(own, passage).sum() / whole < least_score:
                         continue  # too few common words for any alignment
@@ -170,10 +199,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. There is one row per document and test item whose best passage
     reaches ``least_score`` (1: a whole item, or ``ENOUGH_WORDS`` words of it, unchanged).
-    Word positions count ``\\w+`` words. Null and empty texts match nothing.
+    Items of three to seven words must be there word for word. Word positions count ``\\w+``
+    words, and single letters in scripts without blanks. Null and empty texts match nothing.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text", F.regexp_count("text", F.lit(r"\w+")).alias("n")).where(f"n >= {LEAST_WORDS}")
+    items = benchmark.select("item_id", "text", F.regexp_count("text", F.lit(rf"(?U){UNSPACED}|\w+")).alias("n")).where("n > 0")
     blocks = -(-(items.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS)
     texts, found = docs.select("doc_id", "text"), []
     for k in range(blocks):

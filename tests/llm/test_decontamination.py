@@ -68,6 +68,26 @@ def test_parts_of_items_copied_often(spark):
     assert found == {(k, int(k >= 12)) for k in range(25)}
 
 
+def test_any_script_and_short_items(spark):
+    """Made-up sentences in several scripts, and items of few words."""
+    items = [
+        (1, "Старый доктор каждый вечер медленно шёл домой через тёмный парк"),
+        (2, "ο γιατρός πήγε σήμερα το πρωί στο μεγάλο νοσοκομείο της πόλης"),
+        (3, "医生今天早上去了城里的大医院"),
+        (4, "หมอไปโรงพยาบาลใหญ่ในเมืองเมื่อเช้านี้"),
+        (5, "ذهب الطبيب هذا الصباح إلى المستشفى الكبير في وسط المدينة"),
+        (6, "Which bone is longest?"),
+        (7, "name three vitamins"),
+        (8, "yes"),
+    ]
+    rows = [(k, f"yes, before {text.upper()} after") for k, text in items]
+    rows += [(20, "他说医生今天早上去了城里的大医院然后回家"), (21, "which bone is the longest, name two vitamins"), (22, "医院")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = dc.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(1, 8)} | {(20, 3)}
+    assert [(r["score"], r["start_word"], r["end_word"]) for r in found if r["item_id"] == 6] == [(1.0, 2, 6)]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
