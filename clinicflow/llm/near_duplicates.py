@@ -6,7 +6,7 @@ their union; linked documents, directly or through others, form one component.
 1. One pass over the texts gives each document a digest of its shingle set and one key per
    signature band. Documents with equal sets collapse to the one with the smallest id.
 2. Representatives that share a band key fall into one candidate cluster. A linked pair
-   misses every band with a probability of about 3e-6 at the threshold.
+   misses every band with a probability of at most 3e-6, whatever the threshold.
 3. Inside a cluster, signatures are compared in batches. After each batch a pair is dropped
    once the posterior probability that it reaches the threshold is below ``miss``; survivors
    are decided on their full shingle sets. Pairs already connected are not compared again.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,9 @@ from clinicflow.llm.words import LOWER_ASCII, WORD, WordHashes, sequence_hashes
 from clinicflow.operators.linkage import connected_components
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 40, 8
+ROWS = 8
+#: The most likely a pair at the threshold may be to share no band.
+MISSED = 3e-6
 #: Signature values compared between two looks at the posterior.
 BATCH = 32
 BLOCK_DOCS, BLOCK_CHARS = 1500, 6_000_000
@@ -63,7 +65,13 @@ def signature(items: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
-def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def bands_for(percent: int) -> int:
+    """The fewest bands that miss a pair with this similarity no more often than ``MISSED``."""
+    apart = 1 - (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log(apart)) if apart > 0 else 1
+
+
+def sketch(frames: Iterator[pd.DataFrame], n_bands: int) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
     for frame in frames:
         counts, digests, keys = [], [], []
@@ -75,7 +83,7 @@ def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys.append(None)
                 continue
             digests.append(xxhash.xxh3_128_digest(items.tobytes()))
-            bands = signature(items, BANDS * ROWS).reshape(BANDS, ROWS)
+            bands = signature(items, n_bands * ROWS).reshape(n_bands, ROWS)
             keys.append([xxhash.xxh3_64_intdigest(row.tobytes(), seed=k) - 2**63 for k, row in enumerate(bands)])
         yield pd.DataFrame({"doc_id": frame["doc_id"], "chars": frame["text"].str.len().fillna(0).astype("int64"),
                             "n_shingles": counts, "digest": digests, "bands": keys})
@@ -145,7 +153,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     """
     sketches = saved(
         map_frames(
-            docs.select("doc_id", "text"), sketch, "doc_id long, chars long, n_shingles long, digest binary, bands array<long>"
+            docs.select("doc_id", "text"), partial(sketch, n_bands=bands_for(percent)), "doc_id long, chars long, n_shingles long, digest binary, bands array<long>"
         ),
         "near_duplicates",
     )

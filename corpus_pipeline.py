@@ -23,8 +23,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("copy"))
+    """Keep the document with the smallest id of each component of texts that are 80 percent alike."""
+    dropped = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("doc_id").alias("copy"))
     return docs.join(dropped, F.col("doc_id") == F.col("copy"), "left_anti")
 
 

@@ -7,6 +7,14 @@ import pytest
 import corpus_pipeline as cp
 
 
+def test_texts_more_than_80_percent_alike_are_near_duplicates(spark):
+    words = [f"w{k}" for k in range(104)]  # made-up text of 100 shingles; two changes leave 90 of 110
+    rows = [(1, " ".join(words)), (2, " ".join("new" if k in (30, 60) else w for k, w in enumerate(words)))]
+    rows += [(3, " ".join("other" if k in (20, 50, 80) else w for k, w in enumerate(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in cp.one_of_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_stages(spark, name):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], name)

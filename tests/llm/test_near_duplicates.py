@@ -65,6 +65,11 @@ def test_no_rows_and_repeated_rows(spark):
     assert found == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, None, True)]
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
+def test_bands_reach_pairs_at_the_threshold(percent):
+    assert (1 - (percent / 100) ** nd.ROWS) ** nd.bands_for(percent) <= 3e-6
+
+
 @pytest.mark.parametrize("compared", [32, 256])
 def test_pruning_keeps_pairs_at_the_threshold(compared):
     fewest = nd.fewest_matches(compared, 0.85, 1e-6)
