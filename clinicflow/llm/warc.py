@@ -6,7 +6,8 @@ payload is stored once; later pages with the same payload become revisit records
 The reader takes plain and gzipped archives. A record counts only if its version line, its
 headers, its length and its payload digest hold. After a failed check the reader looks for the
 next gzip member or version line that starts a valid record, goes on from there, and reports
-the bytes in between as a gap.
+the bytes in between as a gap. It does the same within the unpacked bytes of a gzip member, and
+keeps the valid records that a damaged or cut-off member holds before the damage.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,9 @@ from clinicflow.storage import fresh_location
 #: Archives are read one file per row, so they are written in files of about this size.
 FILE_BYTES = 8_000_000
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+#: Packed bytes that are unpacked at a time.
+PIECE = 65_536
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
     "path string, offset long, length long, problem string, record_type string, record_id string, "
@@ -114,44 +119,88 @@ def _record(data: bytes, at: int) -> tuple[int, dict]:
     }
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
-    """End and records of the gzip member or plain record at ``at``."""
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``at`` holds up to its end or damage, its end, and its problem."""
+    unzip, parts, view = zlib.decompressobj(31), [], memoryview(data)
+    for start in range(at, len(data), PIECE):
+        before = unzip.copy()
+        try:
+            parts.append(unzip.decompress(view[start : start + PIECE]))
+        except zlib.error:
+            with suppress(zlib.error):  # the piece again, byte by byte up to the damage
+                for k in range(start, start + PIECE):
+                    parts.append(before.decompress(view[k : k + 1]))
+            return b"".join(parts), len(data), "gzip member is damaged"
+        if unzip.eof:
+            return b"".join(parts), min(start + PIECE, len(data)) - len(unzip.unused_data), ""
+    return b"".join(parts), len(data), "gzip member is cut off"
+
+
+def _unpacked_records(plain: bytes) -> tuple[list[dict], str]:
+    """Records and gaps between them in unpacked bytes, and the problem of what follows the last record."""
+    at, gap, problem, rows = 0, 0, "", []
+    while at < len(plain):
+        try:
+            end, fields = _record(plain, at)
+        except ValueError as error:
+            problem = problem or str(error)
+            following = VERSION.search(plain, at + 1)
+            at = following.start() if following else len(plain)
+            continue
+        if problem:
+            rows.append({"problem": f"{problem} (unpacked bytes {gap} to {at})"})
+        rows.append(fields)
+        at = gap = end
+        problem = ""
+    return rows, problem and f"{problem} (unpacked bytes {gap} to {len(plain)})" if rows else problem
+
+
+def _member(data: bytes, at: int) -> tuple[int, list[dict], str]:
+    """End and rows of the gzip member or plain record at ``at``, and what is wrong with the member.
+
+    ValueError if it has no valid record. The end of a damaged member is not known.
+    """
     if data[at : at + 3] != b"\x1f\x8b\x08":
         end, fields = _record(data, at)
-        return end, [fields]
-    unzip = zlib.decompressobj(31)
-    try:
-        plain = unzip.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError("gzip member is damaged") from error
-    if not unzip.eof:
-        raise ValueError("gzip member is cut off")
-    inner, records = 0, []
-    while inner < len(plain):
-        inner, fields = _record(plain, inner)
-        records.append(fields)
-    return len(data) - len(unzip.unused_data), records
+        return end, [fields], ""
+    plain, end, damage = _unpack(data, at)
+    rows, problem = _unpacked_records(plain)
+    if not rows and (damage or problem):
+        raise ValueError(damage or problem)
+    if problem and not damage:
+        rows.append({"problem": problem})
+    return end, rows, damage
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Records of an archive in order, and its gaps (rows with a ``problem``)."""
-    at, gap, problem = 0, None, ""
+    """Records of an archive in order, and its gaps (rows with a ``problem``).
+
+    All rows of a gzip member have the member's offset and length; those of a damaged one reach
+    to the next valid record or member.
+    """
+    at, gap, problem, before = 0, None, "", []
+
+    def waiting(end: int) -> Iterator[dict]:
+        if gap is not None:
+            yield from ({"offset": gap, "length": end - gap, **row} for row in [*before, {"problem": problem}])
+
     while at < len(data):
         try:
-            end, records = _member(data, at)
+            end, rows, damage = _member(data, at)
         except ValueError as error:
             if gap is None:
-                gap, problem = at, str(error)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
-            yield {"offset": gap, "length": at - gap, "problem": problem}
+                gap, problem, before = at, str(error), []
+        else:
+            yield from waiting(at)
             gap = None
-        yield from ({"offset": at, "length": end - at, **fields} for fields in records)
-        at = end
-    if gap is not None:
-        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
+            if not damage:
+                yield from ({"offset": at, "length": end - at, **row} for row in rows)
+                at = end
+                continue
+            gap, problem, before = at, damage, rows
+        following = START.search(data, at + 1)
+        at = following.start() if following else len(data)
+    yield from waiting(len(data))
 
 
 def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,7 +214,8 @@ def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """Records and gaps of all archives below ``location``, with payloads.
 
-    Rows with a ``problem`` are gaps: ``offset`` and ``length`` name the bytes set aside.
+    Rows with a ``problem`` are gaps: ``offset`` and ``length`` name the bytes set aside, or the
+    gzip member that holds them.
     """
     files = spark.read.format("binaryFile").load(location).select("path", "content")
     return files.mapInPandas(_read, RECORDS)

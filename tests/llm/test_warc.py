@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 from clinicflow.llm import warc
 
@@ -58,8 +59,20 @@ def test_salvage_after_damage(spark, tmp_path):
     members = [bytearray(gzip.compress(x)) for x in plain]
     members[2][30] ^= 0xFF
     mixed = b"".join(members[:4]) + plain[4] + members[0][:-5]
-    assert salvaged(mixed) == ids[:2] + ["gzip member is damaged"] + ids[3:] + ["gzip member is cut off"]
+    assert salvaged(mixed) == ids[:2] + ["gzip member is damaged"] + ids[3:] + [ids[0], "gzip member is cut off"]
     (tmp_path / "a.warc").write_bytes(mixed)
     rows = warc.read_archives(spark, f"file://{tmp_path}").collect()
     assert sum(r["problem"] is not None for r in rows) == 2 and bytes(rows[0]["payload"]).startswith(b"payload 0")
     assert salvaged(b"") == []
+
+
+def test_salvage_inside_one_gzip_member():
+    plain = [record(k, random.Random(k).randbytes(90_000)) for k in range(5)]
+    ids = [f"<urn:page:{k}>" for k in range(5)]
+    changed = plain[1][:-9] + b"damaged" + plain[1][-2:]  # deliberately corrupted for the test
+    whole = gzip.compress(b"".join([plain[0], changed, *plain[2:]]))
+    first, gap, *others = salvaged(whole + gzip.compress(plain[0]))
+    assert [first, *others] == [ids[0], *ids[2:], ids[0]] and gap.startswith("record length does not hold (unpacked bytes ")
+    cut = gzip.compress(b"".join(plain))[:-40_000]
+    assert salvaged(cut) == ids[:4] + ["gzip member is cut off"]
+    assert salvaged(cut + plain[4]) == ids[:4] + ["gzip member is damaged", ids[4]]
