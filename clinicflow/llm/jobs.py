@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.decontamination import benchmark_matches
+from clinicflow.llm.divergence import source_divergence
 from clinicflow.llm.languages import identify_languages, train_language_models
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.near_duplicates import near_duplicates
 from clinicflow.llm.repeated_passages import remove_repeated_passages
+from clinicflow.llm.sharding import sharded
 from clinicflow.llm.toxicity import score_toxicity, train_toxicity
 from clinicflow.llm.url_filters import Rule, judge_urls
 from clinicflow.llm.warc import archived_pages
@@ -77,3 +79,15 @@ def document_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the words each source overuses."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def sharded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and place of every document in 24 shards of nearly equal size."""
+    return sharded(_table(spark, tables_dir, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
