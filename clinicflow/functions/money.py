@@ -11,22 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Type of money-like values: 10 fractional digits, magnitudes below 10**18. Sums have room for
-# ten more digits.
+# Amounts that are added and subtracted within a row: 10 fractional digits, below 10**18.
 MONEY_TYPE = "decimal(28,10)"
+# Amounts that are summed over rows, and their sums: below 10**28.
+SUM_TYPE = "decimal(38,10)"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def as_money(col: Column | str) -> Column:
-    return _c(col).cast(MONEY_TYPE)
+def as_money(col: Column | str, kind: str = MONEY_TYPE) -> Column:
+    """The exact decimal, or NULL when the value is too large for it."""
+    return _c(col).try_cast(kind)
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Aggregate: exact decimal sum (NULL inputs ignored, NULL when none)."""
-    return F.sum(as_money(col))
+    """Aggregate: exact decimal sum (NULL inputs ignored, NULL when none). Placeholder amounts such
+    as a row of nines don't fail: from 10**28 they are left out, and a sum beyond it is NULL."""
+    return F.try_sum(as_money(col, SUM_TYPE))
 
 
 def exact_count(col: Column | str) -> Column:

@@ -19,10 +19,10 @@ from clinicflow.operators.features import add_age_band, add_time_features
 from clinicflow.plans import admissions as adm
 from clinicflow.plans import appointment_marts as marts
 from clinicflow.plans import appointments as appt
-from clinicflow.plans import billing, checks, doctors, facts, gold, histories, patients, refresh, strict_typing
+from clinicflow.plans import billing, checks, doctors, facts, gold, histories, nightly, patients, refresh, strict_typing
 from clinicflow.run import RunContext, version_tag
 from clinicflow.settings import APPOINTMENTS
-from clinicflow.sources.layers import LayerStore
+from clinicflow.sources.layers import BATCH, LayerStore
 from clinicflow.sources.tables import HOSPITAL_TABLES, read_parquet_table
 from clinicflow.storage import fresh_location
 
@@ -428,7 +428,7 @@ def bronze_landing_job(spark, tables_dir):
     """Land raw appointments as bronze (gated) and return the stored bronze rows."""
     store = new_store(spark, "refresh")
     refresh.land_bronze(raw_appointments(spark, tables_dir), store, RunContext())
-    return store.read("bronze", S.bronze_table)
+    return store.read("bronze", S.bronze_table).drop(BATCH)
 
 
 def silver_appointments_job(spark, tables_dir):
@@ -465,6 +465,12 @@ def full_refresh_job(spark, tables_dir):
     return refresh.full_refresh(raw_appointments(spark, tables_dir), new_store(spark, "refresh"), strict=strict)
 
 
+def incremental_refresh_job(spark, tables_dir):
+    """One nightly run: land what is new, merge it into stored silver and publish gold. Returns
+    its audit row. Meant for a lasting store; in a fresh one everything is new."""
+    return nightly.incremental_refresh(raw_appointments(spark, tables_dir), new_store(spark, "nightly"))
+
+
 def run_audit_job(spark, tables_dir):
     """Two full refreshes of the same input into one store; returns the audit table."""
     store = new_store(spark, "refresh")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import days_between, month_start
-from clinicflow.functions.money import as_money, rounded
+from clinicflow.functions.money import SUM_TYPE, as_money, rounded
 from clinicflow.functions.text import lower_trim, title_words
 from clinicflow.plans.appointments import typed_rows, valid_rows
 from clinicflow.plans.billing import live_invoices
@@ -27,7 +27,7 @@ def revenue_restatement(raw: DataFrame) -> DataFrame:
         F.struct(
             month_start("visit_date").alias("month"),
             (lower_trim("status") == "completed").alias("completed"),
-            as_money("bill_amount").alias("amount"),
+            as_money("bill_amount", SUM_TYPE).alias("amount"),
         ).alias("version"),
     )
     months = rows.where("version.month IS NOT NULL").select("appointment_id", "version.month").distinct()

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.plans import appointments as appt
+from clinicflow.plans.arrivals import last_landed, record_mark
 from clinicflow.plans.refresh import land_bronze
 from clinicflow.run import RunContext
 from clinicflow.sources.layers import LayerStore
 from clinicflow.sources.tables import read_csv
 
-WATERMARK_TABLE = "appointments_watermarks"
-WATERMARK_SCHEMA = "batch_number int, batch_id string, high_water timestamp_ntz, rows long, landed_at timestamp"
-
 
 def land_csv_folder(spark: SparkSession, folder: str, store: LayerStore, run: RunContext | None = None) -> int:
     """Read a folder of header CSV files (types inferred from all values) and land the rows
@@ -21,36 +19,23 @@ def land_csv_folder(spark: SparkSession, folder: str, store: LayerStore, run: Ru
     return land_bronze(read_csv(spark, folder), store, run or RunContext())
 
 
-def _watermarks(store: LayerStore) -> DataFrame | None:
-    from clinicflow.storage import exists
-
-    loc = store.location("bronze", WATERMARK_TABLE)
-    if not exists(store.spark, loc):
-        return None
-    return store.spark.read.schema(WATERMARK_SCHEMA).parquet(loc)
-
-
 def land_increment(raw: DataFrame, store: LayerStore, arrival_col: str = "received_at", run: RunContext | None = None) -> int:
     """Append to bronze the raw rows that arrived after the highest arrival time already
     landed (all rows on the first run), tagged with the next batch number; record the new
-    high-water mark. A run with nothing new records nothing. Returns rows appended.
+    high-water mark. A run with nothing new leaves bronze as it is. Returns rows appended.
 
     Each batch has a folder of its own, and its mark is taken from the rows written, during
     the write. A run that stops before its mark is recorded is repeated under the same batch
     number and replaces what it left behind."""
     run = run or RunContext()
     s = store.settings
-    marks = _watermarks(store)
-    last = marks.agg(F.max("batch_number").alias("b"), F.max("high_water").alias("hw")).first() if marks is not None else None
-    batch = (last["b"] or 0) + 1 if last is not None else 1
-    high_water = last["hw"] if last is not None else None
+    last, high_water = last_landed(store, arrival_col)
     new = raw if high_water is None else raw.where(F.col(arrival_col) > F.lit(high_water))
+    if last and new.isEmpty():
+        return 0
     written = store.write_batch(
-        appt.bronze_rows(new, s, run), "bronze", s.bronze_table, batch, high_water=F.max(F.col(arrival_col).cast("string"))
+        appt.bronze_rows(new, s, run), "bronze", s.bronze_table, last + 1, high_water=F.max(F.col(arrival_col).cast("string"))
     )
     if written["rows"]:
-        row = (batch, run.batch_id, written["high_water"], written["rows"], run.started)
-        mark = store.spark.createDataFrame([row], WATERMARK_SCHEMA.replace("timestamp_ntz", "string"))
-        mark = mark.withColumn("high_water", F.col("high_water").cast("timestamp_ntz"))
-        store.write(mark, "bronze", WATERMARK_TABLE, mode="append")
+        record_mark(store, run, last + 1, written["high_water"], written["rows"])
     return written["rows"]

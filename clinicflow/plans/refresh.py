@@ -11,7 +11,9 @@ the raw input again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -20,10 +22,16 @@ from pyspark.sql import functions as F
 from clinicflow.operators import quality as q
 from clinicflow.plans import appointments as appt
 from clinicflow.plans import gold
+from clinicflow.plans.arrivals import forget_marks
 from clinicflow.plans.checks import silver_checks
 from clinicflow.plans.strict_typing import require_typed
-from clinicflow.run import RunContext, version_tag
-from clinicflow.sources.layers import LayerStore
+from clinicflow.plans.upserts import merged_changes, upsert
+from clinicflow.run import RunContext, micros, version_tag
+from clinicflow.sources.layers import BATCH, LayerStore
+from clinicflow.storage import exists, write_text
+
+#: Marks a silver version from which gold has been published.
+IN_GOLD = "_IN_GOLD"
 
 AUDIT_SCHEMA = (
     "run_id string, project string, started timestamp, ended timestamp, secs long, "
@@ -37,15 +45,16 @@ class RunCounts:
     silver: int = 0
     gold: int = 0
     silver_done: bool = False
-    gold_tables: list = field(default_factory=list)
+    dropped: int | None = None
 
 
 def land_bronze(raw: DataFrame, store: LayerStore, run: RunContext) -> int:
     """Replace the bronze table with every raw row plus lineage, then gate it: the table
     must have rows and no NULL key. The written table stays even when the gate fails."""
     s = store.settings
+    forget_marks(store)
     bronze = appt.bronze_rows(raw, s, run)
-    m = store.write(bronze, "bronze", s.bronze_table, null_keys=F.count_if(F.col(s.key).isNull()))
+    m = store.replace_batches(bronze, "bronze", s.bronze_table, null_keys=F.count_if(F.col(s.key).isNull()))
     report = [
         {"check": "not_empty", "column": None, "violations": 0 if m["rows"] > 0 else 1},
         {"check": "no_nulls", "column": s.key, "violations": m["null_keys"]},
@@ -58,14 +67,17 @@ def land_bronze(raw: DataFrame, store: LayerStore, run: RunContext) -> int:
 
 def publish_silver(store: LayerStore, run: RunContext) -> int:
     """Clean the stored bronze table into a new silver version, gate it, and only then
-    make it the current silver table."""
+    make it the current silver table. Changes that were merged into silver earlier apply to the
+    new rows too."""
     s = store.settings
-    bronze = store.read("bronze", s.bronze_table)
+    bronze = store.read("bronze", s.bronze_table).drop(BATCH)
+    if (merged := merged_changes(store)) is not None:
+        return upsert(store, run, appt.silver_rows(bronze, s), merged, replace=True, gated=True, merged_until=micros(run))
     version = version_tag(run)
     m = store.write_version(appt.silver_rows(bronze, s), "silver", s.silver_table, version)
     staged = store.read_version("silver", s.silver_table, version)
     q.gate(staged, silver_checks(s), f"silver ({store.name('silver', s.silver_table)})")
-    store.publish_version("silver", s.silver_table, version)
+    store.publish_version("silver", s.silver_table, version, merged_until=micros(run))
     return m["rows"]
 
 
@@ -114,7 +126,7 @@ def append_audit(store: LayerStore, run: RunContext, ended: datetime, counts: Ru
         counts.bronze,
         counts.silver,
         counts.gold,
-        (counts.bronze - counts.silver) if counts.silver_done else None,
+        counts.dropped,
         status,
         error,
     )
@@ -122,33 +134,51 @@ def append_audit(store: LayerStore, run: RunContext, ended: datetime, counts: Ru
     store.write(audit, "gold", s.audit_table, mode="append")
 
 
-def full_refresh(raw: DataFrame, store: LayerStore, run: RunContext | None = None, strict: bool = False) -> DataFrame:
-    """Land, clean, publish and audit. On failure the audit row records the error and
-    the counts of finished layers, and the original error is raised again. With ``strict``,
-    text that typing would lose stops the run before any layer changes."""
-    run = run or RunContext()
+@contextmanager
+def audited(store: LayerStore, run: RunContext) -> Iterator[RunCounts]:
+    """Append one audit row for what happens inside. On failure it records the error and the
+    counts of finished layers, and the original error is raised again."""
     counts = RunCounts()
     try:
-        if strict:
-            require_typed(raw, store)
-        counts.bronze = land_bronze(raw, store, run)
-        counts.silver = publish_silver(store, run)
-        counts.silver_done = True
-        counts.gold_tables = publish_gold(store)
-        counts.gold = dict((t, r) for t, r, _ in counts.gold_tables)[store.settings.daily_table]
+        yield counts
     except Exception as exc:
         if not counts.silver_done:
             counts.silver = 0
-        if not counts.gold_tables:
-            counts.gold = 0
         try:
             append_audit(store, run, datetime.now(timezone.utc), counts, "failed", str(exc))
         except Exception as audit_exc:
             exc.add_note(f"the audit row could not be written: {audit_exc}")
         raise
     append_audit(store, run, datetime.now(timezone.utc), counts, "success", None)
+
+
+def full_refresh(raw: DataFrame, store: LayerStore, run: RunContext | None = None, strict: bool = False) -> DataFrame:
+    """Land, clean, publish and audit; returns the run's audit row. With ``strict``, text that
+    typing would lose stops the run before any layer changes."""
+    run = run or RunContext()
+    with audited(store, run) as counts:
+        if strict:
+            require_typed(raw, store)
+        counts.bronze = land_bronze(raw, store, run)
+        counts.silver = publish_silver(store, run)
+        counts.silver_done = True
+        counts.dropped = counts.bronze - counts.silver
+        counts.gold = publish_gold_once(store)
     return audit_rows(store).where(F.col("run_id") == run.run_id)
 
 
+def publish_gold_once(store: LayerStore) -> int:
+    """Publish gold unless the current silver version has been published already, and note that.
+    Returns the rows of the daily table, 0 if there was nothing to do."""
+    s = store.settings
+    version = store.current_version_location("silver", s.silver_table)
+    noted = f"{version}/{IN_GOLD}"
+    if version is None or exists(store.spark, noted):
+        return 0
+    rows = {table: rows for table, rows, _ in publish_gold(store)}
+    write_text(store.spark, noted, "")
+    return rows[s.daily_table]
+
+
 def audit_rows(store: LayerStore) -> DataFrame:
     return store.read("gold", store.settings.audit_table)

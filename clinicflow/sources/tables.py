@@ -117,8 +117,15 @@ def save_table(
     return written
 
 
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Drop a catalog entry, whether it is an external table or a view. Files stay."""
+    if spark.catalog.tableExists(table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {table}")
+
+
 def register_table(spark: SparkSession, table: str, location: str) -> None:
     """Point the catalog name at the Parquet files at ``location``, with their present columns
     and partitions. Tables are external: an earlier entry goes without its files."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget_table(spark, table)
     spark.catalog.createTable(table, path=location, source="parquet")

@@ -61,9 +61,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def touch(spark: SparkSession, location: str) -> None:
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file in one step."""
     path, fs = _fs(spark, location)
-    fs.create(path, True).close()
+    out = fs.create(path, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    path, fs = _fs(spark, location)
+    source = fs.open(path)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return text
 
 
 def list_dirs(spark: SparkSession, location: str) -> list[str]:

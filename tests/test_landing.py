@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.plans import appointments as appt
 from clinicflow.plans import gold
-from clinicflow.plans.changes import apply_changes, change_summary
+from clinicflow.plans.changes import MERGED_COLUMNS, apply_changes, change_summary
 from clinicflow.plans.landing import land_increment
 from clinicflow.sources.layers import LayerStore
 from clinicflow.sources.tables import read_csv, write_csv
@@ -115,7 +115,7 @@ def test_change_stream_handles_late_and_repeated_changes(spark):
         "change_id long, appointment_id string, op string, new_status string, new_bill_amount string, "
         "changed_at timestamp_ntz, received_at timestamp_ntz",
     )
-    batch = apply_changes(silver, change_summary(changes))
+    batch = apply_changes(silver, change_summary(changes)).select(*MERGED_COLUMNS)
     got = {r["appointment_id"]: (r["status"], r["bill_amount"]) for r in batch.collect()}
     assert "A02" not in got and "ZZZ" not in got
     assert got["A01"] == ("cancelled", 120.0) and got["A04"] == ("completed", 150.0)
