@@ -19,16 +19,18 @@ from clinicflow.operators.features import add_age_band, add_time_features
 from clinicflow.plans import admissions as adm
 from clinicflow.plans import appointment_marts as marts
 from clinicflow.plans import appointments as appt
-from clinicflow.plans import billing, checks, doctors, facts, gold, histories, nightly, patients, refresh, strict_typing
+from clinicflow.plans import billing, checks, doctors, facts, gold, histories, nightly, patients, refresh, strict_typing, warehouse
 from clinicflow.run import RunContext, version_tag
 from clinicflow.settings import APPOINTMENTS
 from clinicflow.sources.layers import BATCH, LayerStore
-from clinicflow.sources.tables import HOSPITAL_TABLES, read_parquet_table
-from clinicflow.storage import fresh_location
+from clinicflow.sources.tables import HOSPITAL_TABLES, ensure_namespace, raw_tables, read_parquet_table, register_table
+from clinicflow.storage import exists, fresh_location
 
 S = APPOINTMENTS
 #: Session setting that names the folder of a lasting layer store.
 STORE_SETTING = "clinicflow.store"
+#: Catalog namespace in which raw tables are registered.
+RAW_NAMESPACE = "hospital_raw"
 #: Session setting that makes a full refresh refuse text that typing would lose.
 STRICT_SETTING = "clinicflow.strict"
 
@@ -471,6 +473,20 @@ def incremental_refresh_job(spark, tables_dir):
     return nightly.incremental_refresh(raw_appointments(spark, tables_dir), new_store(spark, "nightly"))
 
 
+def warehouse_refresh_job(spark, tables_dir):
+    """Refresh all six tables from the catalog, a CSV folder or Parquet tables, and return the
+    department scorecard. Tables given as Parquet are entered into the catalog first."""
+    source = tables_dir
+    if not tables_dir.isidentifier() and exists(spark, f"{tables_dir}/{S.raw_table}.parquet"):
+        source = RAW_NAMESPACE
+        ensure_namespace(spark, source)
+        for name in HOSPITAL_TABLES:
+            register_table(spark, f"{source}.{name}", f"{tables_dir.rstrip('/')}/{name}.parquet")
+    store = new_store(spark, "warehouse")
+    warehouse.warehouse_refresh(raw_tables(spark, source), store)
+    return store.read("gold", warehouse.SCORECARD_TABLE)
+
+
 def run_audit_job(spark, tables_dir):
     """Two full refreshes of the same input into one store; returns the audit table."""
     store = new_store(spark, "refresh")

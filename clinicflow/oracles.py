@@ -2,7 +2,8 @@
 
 Each ``.sql`` file in ``clinicflow/sql`` is named for the job it states (``_silver.sql``
 is a shared building block). Files may use
-``{silver}`` and ``{completed}``, replaced by the silver appointments query, so each
+``{silver}`` and ``{completed}``, replaced by the silver appointments query, and ``{changed}``,
+the same with the change feed applied, so each
 statement reads only the raw tables, registered as views under their own names.
 """
 
@@ -27,5 +28,6 @@ def oracle_queries() -> dict[str, str]:
         if path.stem.startswith("_"):
             continue
         text = path.read_text()
+        text = text.replace("{changed}", f"({_read('appointment_change_merge')})")
         out[path.stem] = text.replace("{silver}", f"({silver})").replace("{completed}", completed)
     return out

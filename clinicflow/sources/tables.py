@@ -12,14 +12,27 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-HOSPITAL_TABLES = (
-    "raw_appointments",
-    "doctors",
-    "patients",
-    "admissions",
-    "invoices",
-    "appointment_changes",
-)
+from clinicflow.storage import exists
+
+#: Columns of the raw tables, for sources that don't carry types.
+HOSPITAL_SCHEMAS = {
+    "raw_appointments": "_ingest_seq long, appointment_id string, doctor_id long, patient_id long, department string, "
+    "city string, status string, gender string, age string, wait_time_mins string, bill_amount string, rating string, "
+    "tip_amount double, visit_date string, treatment string, received_at timestamp_ntz, notes string",
+    "doctors": "doctor_id long, doctor_code string, full_name string, department string, specialty string, city string, "
+    "hired_on date, consult_fee double, is_active boolean, updated_at timestamp_ntz",
+    "patients": "patient_id long, full_name string, gender string, birth_date date, city string, phone string, "
+    "email string, insurance_plan string, registered_at timestamp_ntz, updated_at timestamp_ntz",
+    "admissions": "admission_id long, patient_id long, doctor_id long, department string, ward string, "
+    "admission_type string, admitted_at timestamp_ntz, discharged_at timestamp_ntz, diagnosis_code string, "
+    "discharge_notes string, received_at timestamp_ntz",
+    "invoices": "invoice_id long, patient_id long, appointment_id string, admission_id long, issued_at timestamp_ntz, "
+    "amount double, insurer_paid double, patient_paid double, currency string, payment_method string, status string, "
+    "paid_at timestamp_ntz",
+    "appointment_changes": "change_id long, appointment_id string, op string, new_status string, new_bill_amount string, "
+    "changed_at timestamp_ntz, received_at timestamp_ntz",
+}
+HOSPITAL_TABLES = tuple(HOSPITAL_SCHEMAS)
 
 
 def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +40,16 @@ def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataF
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """All raw tables by name, from a catalog namespace, from a folder that holds one folder of CSV
+    files per table, or from one with a ``<name>.parquet`` per table."""
+    if source.isidentifier():
+        return {name: spark.table(f"{source}.{name}") for name in HOSPITAL_TABLES}
+    if exists(spark, f"{source.rstrip('/')}/{HOSPITAL_TABLES[0]}"):
+        return {name: read_csv(spark, f"{source.rstrip('/')}/{name}", schema) for name, schema in HOSPITAL_SCHEMAS.items()}
+    return {name: read_parquet_table(spark, source, name) for name in HOSPITAL_TABLES}
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """CSV files with a header line.
 
@@ -45,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
         .option("escape", '"')
     )
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        return reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").schema(schema).csv(path)
     df = reader.option("inferSchema", True).option("samplingRatio", 1.0).csv(path)
     # Whole numbers are read as 64-bit ids and counts whatever their range.
     widen = {f.name: F.col(f.name).cast("bigint") for f in df.schema if f.dataType.simpleString() in ("int", "smallint", "tinyint")}

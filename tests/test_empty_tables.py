@@ -11,7 +11,7 @@ from clinicflow.operators.quality import QualityGateError
 from clinicflow.sources.tables import HOSPITAL_TABLES
 
 # Jobs whose gate must refuse an empty appointments table.
-GATED = {"bronze_landing", "silver_appointments", "gold_publish", "full_refresh", "run_audit", "sql_analytics"}
+GATED = {"bronze_landing", "silver_appointments", "gold_publish", "full_refresh", "run_audit", "sql_analytics", "warehouse_refresh"}
 
 
 @pytest.fixture(scope="module")
