@@ -6,7 +6,7 @@ kind, the last update carrying a status, and the last update carrying a valid am
 Taking a maximum is commutative, associative and idempotent, so the summary is the same
 whatever order changes arrive in and however often one is re-delivered; no separate
 deduplication is needed. The same summary drives the batch merge and the streaming
-merge (:mod:`clinicflow.streaming.change_merge`).
+merge (:mod:`clinicflow.streaming.live`).
 """
 
 from __future__ import annotations

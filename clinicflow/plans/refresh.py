@@ -86,10 +86,16 @@ def publish_gold(store: LayerStore) -> list[tuple[str, int, int]]:
     ``(table, rows, records)`` per table, observed during the writes."""
     s = store.settings
     done = appt.completed(store.read_current("silver", s.silver_table), s)
+    return publish_sums(store, *[gold.sums(done, key, s) for key in (s.entity, s.category, "event_date")])
+
+
+def publish_sums(store: LayerStore, entities: DataFrame, categories: DataFrame, days: DataFrame) -> list[tuple[str, int, int]]:
+    """Replace the three gold tables by those made from these sums, see :func:`publish_gold`."""
+    s = store.settings
     marts = (
-        (s.entity_table, gold.entity_kpis(done, s), "total_records"),
-        (s.category_table, gold.category_kpis(done, s), "total_records"),
-        (s.daily_table, gold.daily_trends(done, s), "daily_records"),
+        (s.entity_table, gold.entity_ranking(entities, s), "total_records"),
+        (s.category_table, gold.category_summary(categories, s), "total_records"),
+        (s.daily_table, gold.daily_series(days), "daily_records"),
     )
     out = []
     for table, df, records in marts:

@@ -35,7 +35,7 @@ HIDDEN = "_kept_hidden"
 def visible(rows: DataFrame) -> DataFrame:
     """The rows and columns of a stored table that readers see."""
     if HIDDEN in rows.columns:
-        rows = rows.where(~F.col(HIDDEN))
+        rows = rows.where(~F.coalesce(HIDDEN, F.lit(False)))  # parts written earlier may lack it
     return rows.select(*[c for c in rows.columns if not c.startswith("_kept_") and c != PART])
 
 

@@ -10,12 +10,13 @@ from clinicflow.plans import appointments as appt
 from clinicflow.plans import gold
 from clinicflow.plans.changes import MERGED_COLUMNS, apply_changes, change_summary
 from clinicflow.plans.landing import land_increment
+from clinicflow.plans.upserts import upsert
+from clinicflow.run import RunContext
 from clinicflow.sources.layers import LayerStore
 from clinicflow.sources.tables import read_csv, write_csv
 from clinicflow.storage import fresh_location
-from clinicflow.streaming.change_merge import merge_stream, merged_silver
-from clinicflow.streaming.daily_revenue import daily_revenue, revenue_stream
 from clinicflow.streaming.landing import land_stream, read_landed
+from clinicflow.streaming.live import keep_current
 
 from .edge_rows import ROWS, SCHEMA, frame
 
@@ -90,13 +91,21 @@ def test_streams_equal_batch_results_after_restart(spark):
     landed = read_landed(spark, target).select("_ingest_seq")
     assert sorted(r[0] for r in landed.collect()) == sorted(r[0] for r in ROWS)
 
+
+def test_live_daily_table_with_late_versions_and_many_copies(spark):
+    # Made-up re-deliveries: 300 copies of A02's first version, then its newer version.
+    rows = ROWS + [ROWS[1]] * 300 + [(17,) + ROWS[1][1:]]
+    at = dt.datetime(2024, 6, 28)
+    raw = spark.createDataFrame([r + (at,) for r in rows], SCHEMA + ", received_at timestamp_ntz")
     # Rows arrive out of version order: the newer invalid A03 first, the older valid one later.
-    order = [F.col("_ingest_seq").isin(15, 14, 16), F.col("_ingest_seq").isin(1, 2, 3, 4, 5),
+    order = [F.col("_ingest_seq").isin(15, 14, 16, 17), F.col("_ingest_seq").isin(1, 2, 3, 4, 5),
              F.col("_ingest_seq").isin(6, 7, 8, 9, 10), F.col("_ingest_seq").isin(11, 12, 13)]
-    target = run_twice(lambda s, t, c: revenue_stream(spark, s, raw.schema, t, c), raw, order)
-    want = gold.daily_trends(appt.completed(appt.silver_from_raw(raw))).select("event_date", "daily_records", "daily_revenue")
-    got = daily_revenue(spark, target)
-    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    store = LayerStore(spark, fresh_location(spark, "test-live"))
+    run_twice(lambda s, t, c: keep_current(spark, store, c, (s, raw.schema)), raw, order)
+    done = appt.completed(appt.silver_from_raw(raw))
+    for table, want in (("daily_trends", gold.daily_trends(done)), ("entity_kpis", gold.entity_kpis(done)), ("category_kpis", gold.category_kpis(done))):
+        got = store.read("gold", table)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_change_stream_handles_late_and_repeated_changes(spark):
@@ -120,21 +129,12 @@ def test_change_stream_handles_late_and_repeated_changes(spark):
     assert "A02" not in got and "ZZZ" not in got
     assert got["A01"] == ("cancelled", 120.0) and got["A04"] == ("completed", 150.0)
     parts = [F.col("change_id").isin(1, 3), F.col("change_id").isin(2, 4, 5)]
-    target = run_twice(lambda s, tg, c: merge_stream(spark, s, changes.schema, tg, c), changes, parts)
-    streamed = merged_silver(spark, silver, target)
+    store = LayerStore(spark, fresh_location(spark, "test-live"))
+    upsert(store, RunContext(), silver)
+    run_twice(lambda s, t, c: keep_current(spark, store, c, changes=(s, changes.schema)), changes, parts)
+    streamed = store.read_current("silver", "appointments").select(*MERGED_COLUMNS)
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
-
-
-def test_revenue_stream_with_many_copies_of_one_key(spark):
-    base = dt.datetime(2024, 6, 28)
-    newer = (17,) + ROWS[1][1:]
-    # Made-up re-deliveries: 300 copies of A02's first version, then its newer version.
-    rows = ROWS + [ROWS[1]] * 300 + [newer]
-    raw = spark.createDataFrame(
-        [r + (base + dt.timedelta(days=i % 6),) for i, r in enumerate(rows)], SCHEMA + ", received_at timestamp_ntz"
-    )
-    parts = [F.col("_ingest_seq") < 5, F.col("_ingest_seq").between(5, 16), F.col("_ingest_seq") == 17]
-    target = run_twice(lambda s, t, c: revenue_stream(spark, s, raw.schema, t, c), raw, parts)
-    want = gold.daily_trends(appt.completed(appt.silver_from_raw(raw))).select("event_date", "daily_records", "daily_revenue")
-    got = daily_revenue(spark, target)
+    # Deleted and changed appointments left their old totals.
+    want = gold.entity_kpis(appt.completed(store.read_current("silver", "appointments")))
+    got = store.read("gold", "entity_kpis")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
