@@ -19,7 +19,8 @@ from clinicflow.operators.features import add_age_band, add_time_features
 from clinicflow.plans import admissions as adm
 from clinicflow.plans import appointment_marts as marts
 from clinicflow.plans import appointments as appt
-from clinicflow.plans import billing, checks, doctors, facts, gold, histories, nightly, patients, refresh, strict_typing, warehouse
+from clinicflow.plans import billing, checks, doctors, facts, gold, histories, load_drift, nightly, patient_flow, patients, refresh, strict_typing, warehouse
+from clinicflow.plans.upserts import upsert
 from clinicflow.run import RunContext, version_tag
 from clinicflow.settings import APPOINTMENTS
 from clinicflow.sources.layers import BATCH, LayerStore
@@ -487,6 +488,19 @@ def warehouse_refresh_job(spark, tables_dir):
     return store.read("gold", warehouse.SCORECARD_TABLE)
 
 
+def patient_flow_job(spark, tables_dir):
+    """New, returning and lost patients between any two quarters, from stored monthly sketches."""
+    store = new_store(spark, "patient_months")
+    patient_flow.add_months(store, silver(spark, tables_dir))
+    return patient_flow.quarterly_flow(store)
+
+
+def load_drift_gate_job(spark, tables_dir):
+    """Profile each monthly load against the one before and return the written report;
+    :func:`clinicflow.plans.load_drift.enforce_load_drift` raises for what has drifted."""
+    return load_drift.load_drift_report(raw_appointments(spark, tables_dir), new_store(spark, "load_drift"))
+
+
 def run_audit_job(spark, tables_dir):
     """Two full refreshes of the same input into one store; returns the audit table."""
     store = new_store(spark, "refresh")
@@ -502,9 +516,11 @@ def appointment_change_merge_job(spark, tables_dir):
     from clinicflow.plans import changes
 
     summary = changes.change_summary(table(spark, tables_dir, "appointment_changes"))
-    store, version = new_store(spark, "changes"), version_tag(RunContext())
-    store.write_version(changes.apply_changes(silver(spark, tables_dir), summary), "silver", S.silver_table, version)
-    store.publish_version("silver", S.silver_table, version)
+    store = new_store(spark, "changes")
+    stored = store.current_version_location("silver", S.silver_table) is not None
+    upsert(store, RunContext(), None if stored else silver(spark, tables_dir), summary)
+    if store.current_version_location("silver", S.silver_table) is None:  # nothing to publish
+        return changes.apply_changes(silver(spark, tables_dir), summary).select(*changes.MERGED_COLUMNS)
     return store.read_current("silver", S.silver_table).select(*changes.MERGED_COLUMNS)
 
 

@@ -50,12 +50,13 @@ def raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return {name: read_parquet_table(spark, source, name) for name in HOSPITAL_TABLES}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
     """CSV files with a header line.
 
     Without a schema, each column's type is inferred from all of its values: whole numbers
     become long, other numbers (and NaN) double, timestamps timestamp, anything else string.
-    Text is kept exactly, surrounding spaces included; empty fields are NULL.
+    Text is kept exactly, surrounding spaces included; empty fields are NULL. Where no text holds
+    line breaks, ``multi_line=False`` lets several tasks share a large file.
     """
     reader = (
         spark.read.option("header", True)
@@ -64,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("preferDate", False)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
     )
     if schema is not None:
