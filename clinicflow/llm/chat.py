@@ -9,6 +9,7 @@ from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinicflow.llm.templates import compile_template
 
@@ -42,6 +43,14 @@ def _rows(frames: Iterable[pd.DataFrame]) -> Iterator:
         yield from frame.astype(object).where(frame.notna(), None).itertuples(index=False)
 
 
+def _by_id_text(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``mapInPandas`` over rows whose ``conv_id`` is text meanwhile: beside a null, pandas would
+    round large numbers."""
+    given = rows.withColumn("conv_id", F.col("conv_id").cast("string"))
+    found = given.mapInPandas(function, schema.replace("conv_id long", "conv_id string"))
+    return found.withColumn("conv_id", F.col("conv_id").cast("long"))
+
+
 def _segments(pieces: Iterable[tuple[str, bool]]) -> Iterator[tuple[str, bool]]:
     """Join neighbouring pieces with the same mark, up to the segment length."""
     parts, length, mark = [], 0, False
@@ -65,9 +74,9 @@ def _format(template: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
                 out.append((conversation, k, text, generated))
                 chars += len(text)
                 if chars > 4_000_000 or len(out) >= 10_000:
-                    yield pd.DataFrame(out, columns=columns).astype({"conv_id": "Int64"})
+                    yield pd.DataFrame(out, columns=columns)
                     out, chars = [], 0
-        yield pd.DataFrame(out, columns=columns).astype({"conv_id": "Int64"})
+        yield pd.DataFrame(out, columns=columns)
 
     return run
 
@@ -82,7 +91,7 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
     stream through the template, so a very long conversation is never held in memory.
     """
     ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(_format(template), SEGMENTS)
+    return _by_id_text(ordered, _format(template), SEGMENTS)
 
 
 def read_turns(segments: Iterable[tuple[str, bool]]) -> Iterator[tuple[str | None, str]]:
@@ -124,12 +133,12 @@ def _digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 counts["turns"] += 1
         rows.append((conversation, counts["turns"], turns.hexdigest(), counts["loss"], loss.hexdigest(), counts["all"]))
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    yield pd.DataFrame(rows, columns=columns).astype({"conv_id": "Int64"})
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read ``format_conversations`` back: turns, their digest, and the length and digest of
     the text to learn, per conversation. Rows must come in the order in which they were made."""
-    return formatted.mapInPandas(
-        _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return _by_id_text(
+        formatted, _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from clinicflow.llm.tables import saved
 ROW_BITS = 33
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with ``at``, their position from 0 when sorted by the ``order`` columns, nulls first.
+def numbered(rows: DataFrame, *order: str, name: str = "at") -> DataFrame:
+    """``rows`` with ``name``, their position from 0 when sorted by the ``order`` columns, nulls first.
 
     Rows are dealt to tasks by ranges of the order and sorted there, so no task sees more than
     its range. They are written once: their places stay the same whenever they are read.
@@ -26,4 +28,17 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     # One row per range, thus never more than the session has shuffle partitions.
     placed = rows.join(F.broadcast(offsets), part == F.col("_part"))
     at = F.col("_offset") + F.col("_row").bitwiseAND((1 << ROW_BITS) - 1)
-    return placed.withColumn("at", at).drop("_row", "_part", "_offset")
+    return placed.withColumn(name, at).drop("_row", "_part", "_offset")
+
+
+def with_own_ids(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)``, in which every row has a ``doc_id`` of its own.
+
+    Usually that is so already. If ids repeat, or several are null, rows are numbered by id (null
+    first) and text while ``work`` runs, and get their own ids back afterwards.
+    """
+    if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        return work(docs)
+    placed = numbered(docs, "doc_id", "text", name="_own_id")
+    done = work(placed.withColumnsRenamed({"doc_id": "_given_id", "_own_id": "doc_id"}))
+    return done.withColumn("doc_id", F.col("_given_id")).drop("_given_id")

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.numbering import with_own_ids
 from clinicflow.llm.tables import keep_batches_small, map_frames, saved
 from clinicflow.llm.words import WORD, WordHashes, mixed
 
@@ -163,11 +164,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``. A word goes when some run of 20 words that covers
     it also starts earlier: in a document with a smaller id, or earlier in the same one. Runs
-    are judged on the texts as given. Null ids sort before all others; rows that share an id
-    never count as repeats of each other at the same position. Null texts stay null with no
-    words; texts without repeats stay as they are. Existing columns named ``n_words`` or
-    ``n_removed`` are replaced.
+    are judged on the texts as given. Null ids sort before all others; rows that share an id are
+    documents of their own, ordered by text. Null texts stay null with no words; texts without
+    repeats stay as they are. Existing columns named ``n_words`` or ``n_removed`` are replaced.
     """
+    return with_own_ids(docs, _remove)
+
+
+def _remove(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     repeated = saved(
         map_frames(texts, count_paths, "minimizer long, path long").groupBy("minimizer")
@@ -179,8 +183,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     candidates = saved(
         map_frames(texts, list_candidates(filters), "doc_id long, key long, start long, end long"), "repeated_passages"
     )
-    firsts = (
-        candidates.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1")
+    # Written first, so that the join can split a passage that stands in very many documents.
+    firsts = saved(
+        candidates.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1"),
+        "repeated_passages",
     )
     spans = (
         candidates.join(firsts, "key").where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))

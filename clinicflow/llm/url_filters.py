@@ -1,8 +1,9 @@
 """URL filters: a list of host and path rules, and association rules for the rest.
 
-Pages that the list blocks are labels. FP-growth finds combinations of URL parts (a host or
-one of its parent domains together with a path segment) that occur nearly only on blocked
-pages, and pages that no listed rule fits are blocked when they hold such a combination.
+Pages that the list allows or blocks are labels. FP-growth finds combinations of URL parts
+(path segments, alone or together with the host or one of its parent domains) that labelled
+pages have nearly only when they are blocked. Pages that no listed rule fits are blocked when
+they hold such a combination.
 """
 
 from __future__ import annotations
@@ -56,8 +57,7 @@ def mine_rules(labelled: DataFrame, least_support: float, least_confidence: floa
     """
     baskets = labelled.select(F.when(F.col("blocked"), F.array_append("parts", BLOCKED)).otherwise(F.col("parts")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(baskets)
-    starts = lambda prefix: F.exists("antecedent", lambda p: p.startswith(prefix))
-    rules = model.associationRules.where((F.get("consequent", F.lit(0)) == BLOCKED) & starts("h:") & starts("p:"))
+    rules = model.associationRules.where((F.get("consequent", F.lit(0)) == BLOCKED) & F.exists("antecedent", lambda p: p.startswith("p:")))
     single = model.freqItemsets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("part"), "freq")
     return (
         rules.select(F.col("antecedent").alias("parts"), "confidence", F.explode("antecedent").alias("part"))
@@ -69,8 +69,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least_support: float = 0.001
     """Return ``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
     The longest listed rule that fits decides; without one, mined combinations do. Support and
-    confidence are shares of all pages and of the pages with a combination. Null urls, and
-    urls without ``://``, have an empty host and path and are allowed. Equal urls always get
+    confidence are shares of the pages that have a listed verdict, and of those among them with a
+    combination. Null urls, and urls without ``://``, have an empty host and path and are allowed. Equal urls always get
     equal verdicts.
     """
     ordered = sorted(rules, key=lambda r: (-len(r.host + r.path), r.host, r.path))
@@ -80,8 +80,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least_support: float = 0.001
         verdict = F.when(rule.fits(), rule.verdict).otherwise(verdict)
     parsed = with_host_and_path(pages.select("page_id", "url")).withColumns({"rule": listed, "listed": verdict})
     parts = parsed.withColumn("parts", url_parts())
-    blocked = F.coalesce(F.col("listed") == "block", F.lit(False)).alias("blocked")
-    mined = saved(mine_rules(parts.select("parts", blocked), least_support, least_confidence), "url_filters")
+    labelled = parts.where("listed IS NOT NULL").select("parts", (F.col("listed") == "block").alias("blocked"))
+    mined = saved(mine_rules(labelled, least_support, least_confidence), "url_filters")
     open_urls = parts.where("listed IS NULL").select("host", "path", "parts").distinct()
     caught = (
         open_urls.select("*", F.explode("parts").alias("part")).join(mined.withColumnRenamed("parts", "needed"), "part")

@@ -62,3 +62,10 @@ def test_round_trip(spark, monkeypatch):
         assert r["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
         assert r["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
     assert chat.format_conversations(df.limit(0)).count() == 0
+
+
+def test_large_ids_beside_a_missing_one(spark):
+    rows = [(2**53 + k, 1, "user", f"hello {k}") for k in range(4)] + [(None, 1, "user", "no id")]  # made-up turns
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chat.conversation_digests(chat.format_conversations(turns)).collect()
+    assert {(r["conv_id"], r["n_turns"]) for r in found} == {(r[0], 1) for r in rows}

@@ -28,3 +28,14 @@ def test_stages(spark, name):
     assert mixed.columns == [*docs.columns, "copy"] and mixed.count() > 0
     assert mixed.selectExpr("max(copy)").first()[0] <= 3
     assert cp.saved(cp.weighted_mix(spark, docs.limit(0), tables), "test").count() == 0
+
+
+def test_missing_and_repeated_ids_neither_lose_nor_multiply_rows(spark):
+    # Made-up texts, all different; most have no id or share one.
+    rows = [(None if k % 3 else 7, f"text number {k} " + " ".join(f"w{k}x{j}" for j in range(30)), "en", "s", 1) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (cp.one_of_near_duplicates, cp.without_repeated_passages):
+        kept = stage(spark, docs, "").select("doc_id", "text")
+        assert sorted(map(str, kept.collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
+    mixed = cp.weighted_mix(spark, docs, "")
+    assert mixed.count() == 30 and mixed.select("text").distinct().count() == 30

@@ -51,3 +51,12 @@ def test_blanks_survive_and_empty_input(spark):
     assert found[1]["text"] == text and found[None]["text"] == "x  y"
     assert found[2]["text"] == "keep  this and\tthat" and found[2]["n_removed"] == 25
     assert remove_repeated_passages(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    long, short = " ".join(f"p{k}" for k in range(60)), "only a few words"
+    rows = [(1, long), (5, short), (5, f"before {long}"), (5, short), (None, f"{long} after"), (None, None), (None, "x")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"], r["text"], r["n_removed"]) for r in found), key=str) == sorted(
+        [(1, "", 60), (5, short, 0), (5, "before", 60), (5, short, 0), (None, f"{long} after", 0), (None, None, 0), (None, "x", 0)], key=str
+    )
