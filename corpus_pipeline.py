@@ -13,6 +13,7 @@ from clinicflow.llm.decontamination import without_benchmark
 from clinicflow.llm.languages import in_known_languages, train_language_models
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.near_duplicates import near_duplicates
+from clinicflow.llm.numbering import with_own_ids
 from clinicflow.llm.repeated_passages import remove_repeated_passages
 from clinicflow.llm.tables import saved
 
@@ -24,6 +25,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each component of texts that are 80 percent alike."""
+    return with_own_ids(docs, _first_of_each).select(docs.columns)
+
+
+def _first_of_each(docs: DataFrame) -> DataFrame:
     dropped = near_duplicates(docs, percent=80).where("NOT kept").select(F.col("doc_id").alias("copy"))
     return docs.join(dropped, F.col("doc_id") == F.col("copy"), "left_anti")
 
@@ -41,6 +46,10 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights; ``copy`` counts from 1."""
+    return with_own_ids(docs, _copies).select(*docs.columns, "copy")
+
+
+def _copies(docs: DataFrame) -> DataFrame:
     copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed"), "copies")
     chosen = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed")))
     return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
