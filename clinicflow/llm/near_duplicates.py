@@ -163,10 +163,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
         .where("rep is not null").select("digest", "rep", "any.bands", "any.chars"),
         "near_duplicates",
     )
-    keys = distinct.select("rep", F.posexplode("bands").alias("band", "key"))
-    shared = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = keys.join(shared, ["band", "key"]).select("rep", F.struct("band", "key").alias("bucket"))
-    clusters = connected_components(members.select("rep"), members, "rep", "bucket")
+    keys = distinct.select("rep", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
+    # A text that shares many bands with others meets the same smallest id in most of them.
+    links = saved(keys.join(shared, "key").select("rep", "low").distinct(), "near_duplicates")
+    clusters = connected_components(links.select("rep"), links, "rep", "low")
     labels = connected_components(distinct.select("rep"), _confirmed(docs, distinct, clusters, percent, miss), "rep", "part")
     by_digest = distinct.select("digest", "rep").join(labels, "rep").select("digest", "component")
     return sketches.join(by_digest, "digest", "left").select(
