@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators import quality as q
@@ -84,35 +85,31 @@ def check_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _by_column(columns: list[tuple[str, DataFrame, str]], measure: Callable[[str], list[Column]]) -> DataFrame:
+    """One row of aggregates per ``table.column``. Columns of one table share one scan."""
+    tables: dict[str, tuple[DataFrame, list[Column]]] = {}
+    for table, df, column in columns:
+        row = F.struct(F.lit(f"{table}.{column}").alias("column"), *measure(column))
+        tables.setdefault(table, (df, []))[1].append(row)
+    return _union([df.agg(F.array(*rows).alias("rows")).select(F.inline("rows")) for df, rows in tables.values()])
+
+
 def check_positive(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Values at most zero per ``table.column``; NULL, NaN and infinity pass."""
-    frames = []
-    for table, df, column in columns:
-        check = q.positive(column)
-        frames.append(
-            df.agg(check.violations.cast("long").alias("violations")).select(
-                F.lit(f"{table}.{column}").alias("column"), "violations", (F.col("violations") == 0).alias("passed")
-            )
-        )
-    return _union(frames)
+    found = _by_column(columns, lambda column: [q.positive(column).violations.cast("long").alias("violations")])
+    return found.withColumn("passed", F.col("violations") == 0)
 
 
 def check_unique_key(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Rows, distinct values (NULL as one) and surplus rows per ``table.column``."""
-    frames = []
-    for table, df, column in columns:
+
+    def measure(column: str) -> list[Column]:
         c = F.col(column)
         distinct = F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
-        frames.append(
-            df.agg(F.count(F.lit(1)).alias("rows"), distinct.alias("distinct_values")).select(
-                F.lit(f"{table}.{column}").alias("column"),
-                "rows",
-                "distinct_values",
-                (F.col("rows") - F.col("distinct_values")).alias("violations"),
-                (F.col("rows") == F.col("distinct_values")).alias("passed"),
-            )
-        )
-    return _union(frames)
+        return [F.count(F.lit(1)).alias("rows"), distinct.alias("distinct_values")]
+
+    surplus = F.col("rows") - F.col("distinct_values")
+    return _by_column(columns, measure).withColumns({"violations": surplus, "passed": surplus == 0})
 
 
 def check_allowed_values(df: DataFrame, column: str, allowed: tuple[str, ...]) -> DataFrame:
@@ -136,28 +133,40 @@ def null_profile(df: DataFrame) -> DataFrame:
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """References that match no row of their target, per ``table.column``.
 
-    Each reference column is first counted per value, so a hot value becomes one row
-    before it is matched against the target's distinct keys; one left join and one
-    aggregation then give checked rows, orphan rows and orphan values."""
-    frames = []
-    for table, column, target, target_col in REFERENCES:
-        refs = (
-            tables[table]
-            .where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("v"))
-            .agg(F.count(F.lit(1)).alias("n"))
+    Every table is read once. Its rows name the keys that they define and those that they refer
+    to; both are counted per value in one aggregation, so a hot value is one row per task before
+    the shuffle. A value that nothing defines is an orphan of each reference that names it."""
+    keys = sorted({(target, column) for *_, target, column in REFERENCES})
+
+    def named(key: tuple[str, str], column: str, reference: int | None) -> Column:
+        return F.struct(
+            F.lit(keys.index(key)).alias("key"),
+            F.col(column).cast("string").alias("value"),
+            F.lit(reference).cast("int").alias("reference"),
         )
-        keys = tables[target].select(F.col(target_col).alias("v")).distinct().withColumn("found", F.lit(True))
-        matched = refs.join(keys, "v", "left")
-        orphan = F.col("found").isNull()
-        frames.append(
-            matched.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked_rows"),
-                F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-                F.count_if(orphan).alias("orphan_values"),
-            ).select(F.lit(f"{table}.{column}").alias("reference"), "checked_rows", "orphan_rows", "orphan_values")
+
+    mentions = []
+    for table, df in tables.items():
+        defined = [named(key, key[1], None) for key in keys if key[0] == table]
+        referred = [named((to, key), column, i) for i, (source, column, to, key) in enumerate(REFERENCES) if source == table]
+        if defined or referred:
+            mentions.append(df.select(F.inline(F.array(*defined, *referred))))
+    values = _union(mentions).where("value IS NOT NULL").groupBy("key", "value").agg(
+        F.bool_or(F.col("reference").isNull()).alias("found"),
+        *[F.count_if(F.col("reference") == i).alias(f"n{i}") for i in range(len(REFERENCES))],
+    )
+    rows = []
+    for i, (table, column, *_) in enumerate(REFERENCES):
+        n, orphan = F.col(f"n{i}"), ~F.col("found")
+        rows.append(
+            F.struct(
+                F.lit(f"{table}.{column}").alias("reference"),
+                F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("checked_rows"),
+                F.coalesce(F.sum(F.when(orphan, n)), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count_if(orphan & (n > 0)).alias("orphan_values"),
+            )
         )
-    return _union(frames)
+    return values.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def gold_consistency(store: LayerStore) -> DataFrame:

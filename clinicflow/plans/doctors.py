@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.money import exact_mean, exact_sum, ratio, rounded
 from clinicflow.functions.text import title_words
+from clinicflow.storage import ensure_checkpoint_dir
 
 
 def doctor_dimension(doctors: DataFrame, silver: DataFrame) -> DataFrame:
@@ -60,11 +61,14 @@ def doctor_utilisation(completed: DataFrame, doctors: DataFrame) -> DataFrame:
 
     Working days are the weekdays on which anyone has a completed appointment. ``load`` is the
     doctor's share of what the average active doctor completes: 1 is average, 0 is idle.
-    Appointments are counted per doctor and day first, so a busy doctor adds a row a day."""
+    Appointments are counted per doctor and day first, so a busy doctor adds a row a day. The
+    counts are kept in the checkpoint folder, as three figures are taken from them."""
+    ensure_checkpoint_dir(completed.sparkSession)
     per_day = (
         completed.where(F.weekday("event_date") < 5)
         .groupBy("doctor_id", "event_date")
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
     per_doctor = per_day.groupBy("doctor_id").agg(
         F.sum("n").alias("completed"), F.count(F.lit(1)).alias("days_worked"), F.max("n").alias("busiest_day")

@@ -19,11 +19,11 @@ silver AS (
   SELECT department,
          count(*) AS silver_rows,
          count_if(status = 'completed') AS completed,
-         round(sum(CASE WHEN status = 'completed' THEN CAST(bill_amount AS DECIMAL(28,10)) END), 2) AS revenue
+         round(try_sum(CASE WHEN status = 'completed' THEN try_cast(bill_amount AS DECIMAL(38,10)) END), 2) AS revenue
   FROM {silver} GROUP BY department
 ),
 dept_doctor AS (
-  SELECT department, doctor_id, sum(CAST(bill_amount AS DECIMAL(28,10))) AS rev
+  SELECT department, doctor_id, try_sum(try_cast(bill_amount AS DECIMAL(38,10))) AS rev
   FROM {silver} WHERE status = 'completed' GROUP BY department, doctor_id
 ),
 leader AS (
@@ -35,7 +35,7 @@ SELECT s.department,
        s.silver_rows,
        s.completed,
        CAST(s.revenue AS DOUBLE) AS revenue,
-       CAST(round(s.revenue * 100 / sum(s.revenue) OVER (), 2) AS DOUBLE) AS revenue_share_pct,
+       CAST(round(try_divide(s.revenue * 100, sum(s.revenue) OVER ()), 2) AS DOUBLE) AS revenue_share_pct,
        l.top_doctor,
        k.rank AS top_doctor_rank
 FROM silver s
