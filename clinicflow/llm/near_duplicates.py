@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``component_id`` is
     the smallest id reachable over links, ``kept`` is true for that document. Texts that are
     null, empty or blank have no shingles, link with nothing and are kept. Rows with the
-    same id count as one document each but share its component. A null id is returned with
+    same id share a component, which each of their texts can link to others. A null id is returned with
     a null component unless its text equals or resembles another's, and is kept.
     """
     sketches = saved(
@@ -192,7 +192,7 @@ def _confirmed(docs: DataFrame, distinct: DataFrame, clusters: DataFrame, percen
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(dealt, "rep").select("task", "own", "rep", "text")
 
     def confirm(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates("rep").sort_values("rep")
+        frame = frame.drop_duplicates(["rep", "text"]).sort_values("rep")
         hashes = WordHashes()
         sets = [shingles(text, hashes) for text in frame["text"]]
         label = linked_parts(sets, frame["own"].to_numpy(), percent, miss)

@@ -133,12 +133,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     At most about ``TRAINING_DOCS`` labelled texts are used, chosen by a hash of their id.
     Half of them give the lexicon, a third the trees and the rest the calibration. Null labels
-    are skipped. With labels of only one kind, every text gets that kind's share.
+    are skipped, and a document with both labels counts as toxic. With labels of only one kind, every text gets that kind's share.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, TRAINING_DOCS / max(1, known.count()))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(6_000_000)) / 1_000_000
-    chosen = saved(known.withColumn("part", part).where(F.col("part") - F.floor("part") < share).dropDuplicates(["doc_id"]), "toxicity")
+    chosen = saved(known.withColumn("part", part).where(F.col("part") - F.floor("part") < share), "toxicity")
     sample = saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", F.floor("part").alias("part")), "toxicity")
     lexicon = learn_lexicon(sample.where("part < 3")) | {f"{word} ": 1.0 for word in INSULTS}
     rows = saved(sample.where("part >= 3").select(_features(lexicon).alias("features"), "toxic", "part"), "toxicity")

@@ -51,17 +51,18 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
 
     Among equal payloads the page with the largest id is stored as a response and the others
     refer to it. Null html is an empty payload, a null url is left out, and rows that share
-    the largest id are all responses. ``date`` is the capture time of the records.
+    the largest id are all responses. Each row is a record of its own, also where ids repeat or
+    are null. ``date`` is the capture time of the records.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = saved(pages.select("page_id", base32_sha1("html").alias("digest"), F.octet_length("html").alias("bytes")), "warc")
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1("html"))
+    digests = saved(pages.select("page_id", "digest", F.octet_length("html").alias("bytes")), "warc")
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = saved(
         digests.join(shared, "digest").where(~F.col("page_id").eqNullSafe(F.col("response")))
-        .select(F.col("page_id").alias("revisit"), "response").distinct(),
+        .select(F.col("page_id").alias("revisit"), F.col("digest").alias("payload"), "response").distinct(),
         "warc",
     )
-    records = pages.join(revisits, F.col("page_id").eqNullSafe(F.col("revisit")), "left")
+    records = pages.join(revisits, F.col("page_id").eqNullSafe(F.col("revisit")) & (F.col("digest") == F.col("payload")), "left")
     first = F.col("response").isNull()
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, location: str, date: str = "1970-01-01T00:0
         header("WARC-Record-ID", urn("page_id")),
         header("WARC-Date", F.lit(date)),
         F.when(F.col("url").isNull(), "").otherwise(header("WARC-Target-URI", one_line)),
-        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1("html"))),
+        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(first, "").otherwise(F.concat(header("WARC-Refers-To", urn("response")), header("WARC-Profile", F.lit(PROFILE)))),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(block).cast("string")),

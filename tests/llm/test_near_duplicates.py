@@ -65,6 +65,14 @@ def test_no_rows_and_repeated_rows(spark):
     assert found == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, None, True)]
 
 
+def test_every_text_of_a_repeated_id_links(spark):
+    one, two = ([f"{c}{k}" for k in range(100)] for c in "ab")
+    texts = [(5, one), (5, two), (6, [*one, "x"]), (7, [*two, "y"]), (8, [*two, "z"]), (9, ["other"])]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["component_id"], r["kept"]) for r in nd.near_duplicates(rows).collect())
+    assert found == [(5, 5, True), (5, 5, True), (6, 5, False), (7, 5, False), (8, 5, False), (9, 9, True)]
+
+
 @pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
 def test_bands_reach_pairs_at_the_threshold(percent):
     assert (1 - (percent / 100) ** nd.ROWS) ** nd.bands_for(percent) <= 3e-6

@@ -1,4 +1,4 @@
-"""Toxicity scores on texts with made-up insults, and held-out accuracy on given documents."""
+"""Toxicity scores on texts with made-up insults."""
 
 import random
 
@@ -24,7 +24,7 @@ def test_made_up_insults(spark):
         labels.append((k, int(toxic)))
     rows += [(5000, None), (5001, ""), (None, "blorp")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS toxic", "2 AS features")
-    model = tx.train_toxicity(docs, spark.createDataFrame([r for r in labels if r[0] < 2000] + [(1, None), (None, 1)], "doc_id long, toxic int"))
+    model = tx.train_toxicity(docs, spark.createDataFrame([r for r in labels if r[0] < 2000] + [(0, 0), (1, None), (None, 1)], "doc_id long, toxic int"))
     assert {"blorp ", "zonker ", "fnarg "} <= set(model.lexicon)
     found = {r["doc_id"]: r["score"] for r in tx.score_toxicity(docs, model).collect()}
     assert len(found) == len(rows) and found[None] > 0.5 > 0.3 > found[5000] == found[5001]
@@ -37,3 +37,9 @@ def test_labels_of_one_kind(spark):
     for rows in ([], [(1, 0)]):
         model = tx.train_toxicity(docs, spark.createDataFrame(rows, "doc_id long, toxic int"))
         assert [r["score"] for r in tx.score_toxicity(docs, model).collect()] == [0.0]
+
+
+def test_a_document_with_both_labels_counts_as_toxic(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    model = tx.train_toxicity(docs, spark.createDataFrame([(1, 0), (1, 1), (1, 0)], "doc_id long, toxic int"))
+    assert model.usual == 1.0

@@ -30,6 +30,18 @@ def test_round_trip(spark, monkeypatch):
     assert warc.archived_pages(df.limit(0)).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (3, "a"), (None, "b"), (None, "c"), (None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'http://a.org/' AS url")
+    found = [(r["page_id"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in warc.archived_pages(pages).collect()]
+    want = [
+        (1, digest("a"), "revisit", 3), (1, digest("b"), "response", None), (1, digest("b"), "response", None),
+        (2, digest("a"), "revisit", 3), (3, digest("a"), "response", None), (None, digest("b"), "revisit", 1),
+        (None, digest("c"), "response", None), (None, digest(""), "response", None),
+    ]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def record(k, payload):
     block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
     sha = base64.b32encode(hashlib.sha1(payload).digest())
