@@ -153,3 +153,5 @@ def register_table(spark: SparkSession, table: str, location: str) -> None:
     and partitions. Tables are external: an earlier entry goes without its files."""
     forget_table(spark, table)
     spark.catalog.createTable(table, path=location, source="parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)

@@ -52,6 +52,11 @@ def test_department_scorecard(spark):
     assert scorecard(spark, [("Lab", "completed", 0.00004, 1)]) == [("Lab", 1, 1, 1, 0.0, None, 1, 1)]
 
 
+def test_scorecard_counts_the_landed_rows_of_the_catalog(spark, sf0001):
+    landed = sum(r["bronze_rows"] for r in jobs.sql_analytics_job(spark, sf0001).collect())
+    assert landed == jobs.raw_appointments(spark, sf0001).count()
+
+
 def test_quality_gate_names_the_table_that_fails(spark, sf0001):
     with pytest.raises(QualityGateError, match="raw_appointments"):
         jobs.enforce_quality_gate(spark, sf0001)
