@@ -10,13 +10,15 @@ from clinicflow.plans.arrivals import last_landed, record_mark
 from clinicflow.plans.refresh import land_bronze
 from clinicflow.run import RunContext
 from clinicflow.sources.layers import LayerStore
-from clinicflow.sources.tables import read_csv
+from clinicflow.sources.tables import has_whole_lines, read_csv
 
 
 def land_csv_folder(spark: SparkSession, folder: str, store: LayerStore, run: RunContext | None = None) -> int:
     """Read a folder of header CSV files (types inferred from all values) and land the rows
-    as bronze, gated as any bronze landing."""
-    return land_bronze(read_csv(spark, folder), store, run or RunContext())
+    as bronze, gated as any bronze landing. Several tasks share a large file, unless its text holds
+    line breaks."""
+    raw = read_csv(spark, folder, multi_line=not has_whole_lines(spark, folder))
+    return land_bronze(raw, store, run or RunContext())
 
 
 def land_increment(raw: DataFrame, store: LayerStore, arrival_col: str = "received_at", run: RunContext | None = None) -> int:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from clinicflow.plans import appointments as appt
 from clinicflow.plans import gold
 from clinicflow.plans.changes import MERGED_COLUMNS, apply_changes, change_summary
-from clinicflow.plans.landing import land_increment
+from clinicflow.plans.landing import land_csv_folder, land_increment
 from clinicflow.plans.upserts import upsert
 from clinicflow.run import RunContext
 from clinicflow.sources.layers import LayerStore
-from clinicflow.sources.tables import read_csv, write_csv
+from clinicflow.sources.tables import has_whole_lines, read_csv, write_csv
 from clinicflow.storage import fresh_location
 from clinicflow.streaming.landing import land_stream, read_landed
 from clinicflow.streaming.live import keep_current
@@ -42,6 +42,28 @@ def test_csv_round_trip_keeps_text(spark):
     assert back[4]["seen"] == dt.datetime(2024, 1, 3, 23, 59, 59)
 
 
+def test_tasks_share_a_large_csv_file(spark, sf0001):
+    folder = fresh_location(spark, "test-large-csv")
+    write_csv(spark.read.parquet(f"{sf0001}/raw_appointments.parquet"), folder, files=1)
+    store = LayerStore(spark, fresh_location(spark, "test-csv-store"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        land_csv_folder(spark, folder, store)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    bronze = store.read("bronze", "appointments")
+    assert len(bronze.inputFiles()) > 1
+    assert bronze.drop("batch_number", "_loaded_at", "_source", "_layer", "_batch_id").exceptAll(read_csv(spark, folder)).isEmpty()
+
+
+def test_lines_that_are_not_records_are_noticed(spark):
+    # Made-up files: quoted fields closed on their line, then text over two lines, and a stray quote.
+    for lines, whole in (['a,b', '1,"x, ""y"""', '"",""'], True), (['a,b', '1,"x', 'y"'], False), (['a,b', '1"2,"x', 'y"'], False):
+        folder = fresh_location(spark, "test-lines")
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(folder)
+        assert has_whole_lines(spark, folder) == whole
+
+
 def arrivals(spark):
     base = dt.datetime(2024, 6, 28)
     rows = [r + (base + dt.timedelta(days=i % 6),) for i, r in enumerate(ROWS)]
