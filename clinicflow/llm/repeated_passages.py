@@ -31,8 +31,10 @@ from clinicflow.llm.words import WORD, WordHashes, mixed
 SPAN, SEED = 20, 8
 #: Low bits of a minimizer hold its position, so that equal hashes resolve to the leftmost.
 POSITION_BITS = np.uint64(20)
-#: Bits per repeated minimizer in the filter, and the most bits that it may take (128 MB).
-BITS_EACH, MOST_BITS = 16, 2**30
+#: Bits per repeated minimizer in the filter, and the most bits that a table may take (32 MB).
+BITS_EACH, MOST_BITS = 16, 2**28
+#: Words of 64 bits that a task packs into one block of the tables.
+BLOCK = 2**10
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -96,16 +98,23 @@ def _bit_tables(repeated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     while size < min(wanted, MOST_BITS):
         size *= 2
     bit = F.expr("shiftleft(1L, cast(minimizer & 63 AS int))")
-    filled = (
-        repeated.groupBy(F.expr(f"shiftright(minimizer & {size - 1}L, 6)").alias("at"))
-        .agg(F.bit_or(bit).alias("all"), F.bit_or(F.when(F.col("branches"), bit).otherwise(F.lit(0))).alias("branching"))
-        .toPandas()
+    words = repeated.groupBy(F.expr(f"shiftright(minimizer & {size - 1}L, 6)").alias("at")).agg(
+        F.bit_or(bit).alias("all"), F.bit_or(F.when(F.col("branches"), bit).otherwise(F.lit(0))).alias("branching")
     )
     tables = np.zeros((2, size // 64), np.int64)
-    tables[:, filled["at"]] = filled[["all", "branching"]].to_numpy(np.int64).T
+    blocks = words.groupBy((F.col("at") / BLOCK).cast("long").alias("block")).applyInPandas(_packed, "block long, bits binary")
+    for block, bits in blocks.toLocalIterator():  # the driver holds the tables, never their rows
+        tables[:, block * BLOCK : (block + 1) * BLOCK] = np.frombuffer(bits, np.int64).reshape(2, BLOCK)
     return tables[0].view(np.uint64), tables[1].view(np.uint64)
 
 
+def _packed(words: pd.DataFrame) -> pd.DataFrame:
+    """One block of both tables as bytes."""
+    bits = np.zeros((2, BLOCK), np.int64)
+    bits[:, words["at"] % BLOCK] = words[["all", "branching"]].to_numpy(np.int64).T
+    return pd.DataFrame({"block": [words["at"].iloc[0] // BLOCK], "bits": [bits.tobytes()]})
+
+
 def _hit(table: np.ndarray, minimizers: np.ndarray) -> np.ndarray:
     slot = minimizers & np.uint64(64 * len(table) - 1)
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)

@@ -60,3 +60,18 @@ def test_rows_that_share_an_id_are_documents_of_their_own(spark):
     assert sorted(((r["doc_id"], r["text"], r["n_removed"]) for r in found), key=str) == sorted(
         [(1, "", 60), (5, short, 0), (5, "before", 60), (5, short, 0), (None, f"{long} after", 0), (None, None, 0), (None, "x", 0)], key=str
     )
+
+
+def test_filter_rows_stay_out_of_the_driver(spark, monkeypatch):
+    import numpy as np
+    from clinicflow.llm import repeated_passages as rp
+
+    monkeypatch.setattr(type(spark.range(1)), "toPandas", None)
+    # Made-up minimizers, enough for several blocks; every third one branches.
+    rows = spark.range(100_000).selectExpr("shiftright(xxhash64(id), 20) & 17592186044415 AS minimizer", "id % 3 = 0 AS branches")
+    repeats, branches = rp._bit_tables(rows)
+    assert len(repeats) > 2 * rp.BLOCK
+    hashes = [[r[0] for r in rows.where(kind).collect()] for kind in ("branches", "NOT branches")]
+    branching, others = (np.array(found, np.uint64) for found in hashes)
+    assert rp._hit(repeats, branching).all() and rp._hit(repeats, others).all()
+    assert rp._hit(branches, branching).all() and rp._hit(branches, others).mean() < 0.1
