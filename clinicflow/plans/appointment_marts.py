@@ -273,12 +273,14 @@ def visit_load_profile(silver: DataFrame, missing: str = "Unknown") -> DataFrame
 def duplicate_versions_report(raw: DataFrame) -> DataFrame:
     """Keys delivered more than once: rows, distinct versions, exact copies, first and
     last sequence, and whether the normalised status changed between versions."""
+    status = lower_trim("status")
     agg = raw.groupBy("appointment_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("_ingest_seq").alias("versions"),
         F.min("_ingest_seq").alias("first_seq"),
         F.max("_ingest_seq").alias("last_seq"),
-        (F.count_distinct(lower_trim("status")) > 1).alias("status_changed"),
+        # A second distinct count would make copies of every row.
+        F.coalesce(F.min(status) < F.max(status), F.lit(False)).alias("status_changed"),
     )
     return agg.where(F.col("rows") > 1).select(
         "appointment_id", "rows", "versions", (F.col("rows") - F.col("versions")).alias("exact_copies"),

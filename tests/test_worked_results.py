@@ -146,3 +146,14 @@ def test_store_wide_checks_read_each_table_once(spark, sf0001):
     for report in (checks.orphan_references(tables), checks.check_unique_key(columns)):
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == len(tables)
+
+
+def test_duplicate_report_makes_no_copies_of_rows(spark):
+    from clinicflow.plans.appointment_marts import duplicate_versions_report
+
+    rows = [("A", 1, " Completed"), ("A", 2, "completed"), ("B", 3, None), ("B", 4, "cancelled"), ("C", 5, "completed"), ("C", 6, "no_show"), ("D", 7, None), ("D", 7, None)]
+    report = duplicate_versions_report(spark.createDataFrame(rows, "appointment_id string, _ingest_seq long, status string"))
+    assert {r["appointment_id"]: (r["versions"], r["status_changed"]) for r in report.collect()} == {
+        "A": (2, False), "B": (2, False), "C": (2, True), "D": (1, False)
+    }
+    assert "Expand" not in report._jdf.queryExecution().toString()
