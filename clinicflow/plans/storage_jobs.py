@@ -3,7 +3,7 @@ across sessions, and a month-partitioned export of silver."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,15 +66,19 @@ def check_schema(spark: SparkSession, schema: T.StructType, required=REQUIRED_RA
     return report
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def row_sums(df: DataFrame) -> dict[str, Column]:
+    """Aggregates that are equal for equal rows in any order, copies counted: the sums of the four
+    quarters of every row's SHA-256. They need no shuffle of rows."""
+    row = F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(f"c{k}") for k, c in enumerate(df.columns)]))
+    quarters = [F.conv(F.substr(F.sha2(row, 256), F.lit(at), F.lit(16)), 16, 10) for at in (1, 17, 33, 49)]
+    return {f"sum{k}": F.sum(quarter.cast("decimal(20,0)")) for k, quarter in enumerate(quarters)}
 
 
 def table_roundtrip(build, spark: SparkSession, table: str, location: str) -> DataFrame:
     """Write ``build(spark)`` as ``table`` at ``location``, read it back, then overwrite
     it from a new session with the same rows built there. Returns one row of findings."""
     first = build(spark)
-    written = save_table(first, table, location)["rows"]
+    written = save_table(first, table, location, **row_sums(first))
     read_back = spark.table(table)
     same_schema = [(f.name, f.dataType.simpleString()) for f in first.schema] == [
         (f.name, f.dataType.simpleString()) for f in read_back.schema
@@ -86,10 +90,9 @@ def table_roundtrip(build, spark: SparkSession, table: str, location: str) -> Da
     except Exception:
         rewrite_ok = False
     final = spark.read.parquet(location)
-    rows_read = final.count()
-    same = _same_rows(first, final)
+    read = final.agg(F.count(F.lit(1)).alias("rows"), *[F.coalesce(v, F.lit(0)).alias(k) for k, v in row_sums(final).items()]).first()
     return spark.createDataFrame(
-        [(written, rows_read, same, same_schema, rewrite_ok)],
+        [(written["rows"], read["rows"], read.asDict() == written, same_schema, rewrite_ok)],
         "rows_written long, rows_read long, same_rows boolean, same_schema boolean, rewrite_ok boolean",
     )
 

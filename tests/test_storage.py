@@ -36,3 +36,15 @@ def test_schema_check_names_missing_and_bad_columns(spark, sf0001):
     assert rows["_ingest_seq"]["input_type"] == "string" and rows["_ingest_seq"]["acceptable"] is False
     with pytest.raises(SchemaCheckError, match="tip_amount.*_ingest_seq|_ingest_seq.*tip_amount"):
         check_schema(spark, bad.schema)
+
+
+def test_row_sums_tell_rows_and_copies_apart(spark):
+    from clinicflow.plans.storage_jobs import row_sums
+
+    def sums(*rows):
+        df = spark.createDataFrame(rows, "a string, b string")
+        return df.agg(*[value.alias(name) for name, value in row_sums(df).items()]).first()
+
+    one, two = ("x", None), (None, "x")
+    assert sums(one, two, two) == sums(two, one, two)
+    assert len({sums(one, two, two), sums(one, one, two), sums(one, two), sums(one, one)}) == 4
