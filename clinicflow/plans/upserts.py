@@ -52,15 +52,17 @@ def _together(*frames: DataFrame | None) -> DataFrame | None:
 
 def _latest_versions(store: LayerStore, stored: DataFrame | None, rows: DataFrame | None) -> DataFrame:
     """The latest version of each appointment, with the batch that brought the first one."""
-    s = store.settings
+    s, alone = store.settings, stored is None or rows is None  # either side has one row per appointment
     if stored is not None:
         kept = [c for c in stored.columns if not c.startswith("_kept_") and c not in (PART, "last_change_at")]
         stored = stored.where(F.col(s.version_col).isNotNull()).select(kept)
     every = _together(stored, rows)
     if BATCH not in every.columns:
-        return latest_per_key(every, s.key, s.version_col)
+        return every if alone else latest_per_key(every, s.key, s.version_col)
     # Rows of a full refresh have no number; they came before all others.
     first = F.coalesce(*[c for c in (FIRST_BATCH, BATCH) if c in every.columns], F.lit(1))
+    if alone:
+        return every.withColumn(FIRST_BATCH, first)
     every = every.withColumn(FIRST_BATCH, F.min(first).over(Window.partitionBy(s.key))).withColumn("_age", -F.col(BATCH))
     # Of equal copies, the one that landed first stays.
     return latest_per_key(every, s.key, s.version_col, ["_age"]).drop("_age")
@@ -120,8 +122,8 @@ def upsert(
             merged = _with_changes(store, merged, merge_summaries(summaries))
         version = version_tag(run)
         shown = F.count_if(~F.col(HIDDEN)) if HIDDEN in merged.columns else F.count(F.lit(1))
-        dealt = merged.withColumn(PART, part).hint("rebalance", PART)
-        written = store.write_version(dealt, "silver", table, version, (PART,), shown=shown)
+        # Rows are together by key here; moving them again, by part, would only make fewer files.
+        written = store.write_version(merged.withColumn(PART, part), "silver", table, version, (PART,), shown=shown)
         new = store.read_version("silver", table, version)
         if gated:
             q.gate(new, silver_checks(s), f"silver ({store.name('silver', table)})")

@@ -118,3 +118,11 @@ def test_huge_amounts_do_not_stop_a_refresh(spark):
     refresh.full_refresh(raw, store)
     revenue = {r["doctor_id"]: r["total_revenue"] for r in store.read("gold", "entity_kpis").collect()}
     assert revenue["D1"] == 1e20 and revenue["D2"] == 300.5
+
+
+def test_changes_alone_do_not_rank_stored_versions(spark):
+    from clinicflow.plans.upserts import _latest_versions
+
+    stored = spark.createDataFrame([("A", 1, 1), ("B", 2, 1)], "appointment_id string, _ingest_seq long, part int")
+    latest = _latest_versions(LayerStore(spark, fresh_location(spark, "test-alone")), stored, None)
+    assert "Window" not in latest._jdf.queryExecution().toString() and latest.count() == 2
