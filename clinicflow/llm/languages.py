@@ -24,9 +24,6 @@ from clinicflow.llm.tables import keep_batches_small, map_frames, saved
 
 ORDER = 4
 UNKNOWN = "und"
-#: Labelled texts on which the rejection limits are fitted, about, and at most a tenth of all.
-#: The models don't learn from these.
-CALIBRATION_DOCS = 5000
 #: The rejection limit is at least so many times the usual variation of a text's length. Measured
 #: on models of invented prose: texts of the same kind stay below 11, single sentences of everyday
 #: English and German below 17, and single sentences in other languages start at 20.
@@ -64,6 +61,58 @@ def _low(order: int) -> np.uint64:
     return np.uint64(2 ** (16 * order) - 1)
 
 
+class Level:
+    """One language's sequences of one length, their counts, and the context that each continues."""
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray):
+        self.grams, self.n = grams, n
+        self.contexts, self.context = np.unique(grams >> np.uint64(16), return_inverse=True)
+        self.total, self.followers = np.bincount(self.context, n), np.bincount(self.context)
+        self.once, self.twice = int((n == 1).sum()), int((n == 2).sum())
+        self.suffix = np.empty(0, np.int64)  # place of each sequence without its first character, a level below
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+
+
+def levels_of(grams: np.ndarray, n: np.ndarray) -> dict[int, Level]:
+    """Levels by length, from a language's sorted four-character sequences and their counts."""
+    levels = {ORDER: Level(grams, n)}
+    for order in range(ORDER - 1, 0, -1):  # shorter sequences count the characters seen before them
+        longer = levels[order + 1]
+        shorter, longer.suffix, seen = np.unique(longer.grams & _low(order), return_inverse=True, return_counts=True)
+        levels[order] = Level(shorter, seen)
+    return levels
+
+
+def _probabilities_without(levels: dict[int, Level], at: np.ndarray, taken: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """Probabilities of the different sequences at places ``at``, had each been counted ``taken`` times less."""
+    level = levels[order]
+    left = level.n[at] - taken
+    gone = left == 0
+    contexts, context = np.unique(level.context[at], return_inverse=True)
+    total = (level.total[contexts] - np.bincount(context, taken))[context]
+    followers = (level.followers[contexts] - np.bincount(context, gone))[context]
+    once, twice = (known + (left == k).sum() - (level.n[at] == k).sum() for k, known in ((1, level.once), (2, level.twice)))
+    discount = _discount(once, twice)
+    shorter = np.full(len(at), 2.0**-16)
+    if order > 1:
+        suffixes, suffix = np.unique(level.suffix[at], return_inverse=True)
+        shorter = _probabilities_without(levels, suffixes, np.bincount(suffix, gone), order - 1)[suffix]
+    seen = np.maximum(left - discount, 0) + discount * followers * shorter
+    return np.where(total > 0, seen / np.maximum(total, 1), shorter)
+
+
+def nats_without(levels: dict[int, Level], grams: np.ndarray, n: np.ndarray) -> float:
+    """Cross-entropy per character of a text under its language, learned from all other texts.
+
+    The text is given by its different sequences and their counts. ``levels`` hold the counts of
+    all texts, this one included."""
+    chances = _probabilities_without(levels, np.searchsorted(levels[ORDER].grams, grams), n)
+    return float(-(n * np.log(chances)).sum() / n.sum())
+
+
 @dataclass
 class LanguageModels:
     """Log probabilities by sequence, and of falling back to shorter ones by context."""
@@ -97,35 +146,34 @@ class LanguageModels:
     @classmethod
     def of(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
         """Models from each language's sorted four-character sequences and their counts."""
-        models = cls(sorted(counts))
-        levels = {ORDER: [counts[x] for x in models.languages]}
-        for order in range(ORDER - 1, 0, -1):  # shorter sequences count the characters seen before them
-            levels[order] = [np.unique(grams & _low(order), return_counts=True) for grams, _ in levels[order + 1]]
+        return cls.from_levels({lang: levels_of(*found) for lang, found in counts.items()})
+
+    @classmethod
+    def from_levels(cls, levels: dict[str, dict[int, Level]]) -> LanguageModels:
+        models = cls(sorted(levels))
         for order in range(1, ORDER + 1):
-            keys = np.unique(np.concatenate([grams for grams, _ in levels[order]]))
+            found = [levels[lang][order] for lang in models.languages]
+            keys = np.unique(np.concatenate([level.grams for level in found]))
             contexts = np.unique(keys >> np.uint64(16))
             seen = np.zeros((len(keys), len(models.languages)))
             backoff = np.zeros((len(contexts), len(models.languages)))
-            for column, (grams, n) in enumerate(levels[order]):
-                once, twice = (n == 1).sum(), (n == 2).sum()
-                discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
-                place = np.searchsorted(contexts, grams >> np.uint64(16))
-                total = np.bincount(place, n, len(contexts))
-                followers = np.bincount(place, minlength=len(contexts))
-                seen[np.searchsorted(keys, grams), column] = (n - discount) / total[place]
-                known = total > 0
-                backoff[known, column] = np.log(discount * followers[known] / total[known])
+            for column, level in enumerate(found):
+                discount = _discount(level.once, level.twice)
+                seen[np.searchsorted(keys, level.grams), column] = (level.n - discount) / level.total[level.context]
+                backoff[np.searchsorted(contexts, level.contexts), column] = np.log(discount * level.followers / level.total)
             models.contexts[order], models.backoffs[order] = contexts, backoff.astype(np.float32)
             models.keys[order] = keys
             models.logs[order] = np.log(seen + np.exp(models._shorter(keys, order).astype(np.float64))).astype(np.float32)
         return models
 
-    def nats(self, grams: np.ndarray) -> np.ndarray:
-        """Cross-entropy per character of a text under each language, in bounded memory."""
+    def nats(self, grams: np.ndarray, n: np.ndarray | None = None) -> np.ndarray:
+        """Cross-entropy per character of a text under each language, in bounded memory. With ``n``,
+        each sequence counts so many times."""
         total = np.zeros(len(self.languages))
         for at in range(0, len(grams), 100_000):
-            total -= self.log_probabilities(grams[at : at + 100_000]).sum(axis=0, dtype=np.float64)
-        return total / len(grams)
+            logs = self.log_probabilities(grams[at : at + 100_000])
+            total -= logs.sum(axis=0, dtype=np.float64) if n is None else n[at : at + 100_000] @ logs
+        return total / (len(grams) if n is None else n.sum())
 
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,6 +191,28 @@ def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from map(counted, list(waiting))
 
 
+def _has_letters(grams: np.ndarray) -> bool:
+    return bool((grams & np.uint64(0xFFFF) != 32).any())
+
+
+def _judge_left_out(shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        models, levels = shared.value
+        for frame in frames:
+            rows = []
+            for lang, text in zip(frame["lang"], frame["text"]):
+                grams, n = np.unique(sequences(text), return_counts=True)
+                if _has_letters(grams):
+                    nats = models.nats(grams, n)
+                    own = models.languages.index(lang)
+                    nats[own] = nats_without(levels[lang], grams, n)
+                    if nats.argmin() == own:
+                        rows.append((lang, float(nats[own]), float(spread(n.sum()))))
+            yield pd.DataFrame(rows, columns=["lang", "nats", "spread"])
+
+    return judge
+
+
 def _predict(shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models: LanguageModels = shared.value
@@ -150,7 +220,7 @@ def _predict(shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame
             rows = []
             for text in frame["text"]:
                 grams = sequences(text)
-                if not (grams & np.uint64(0xFFFF) != 32).any() or not models.languages:
+                if not _has_letters(grams) or not models.languages:
                     rows.append((UNKNOWN, 0.0, True, None, len(grams)))
                     continue
                 nats = models.nats(grams)
@@ -172,33 +242,34 @@ def spread(characters: np.ndarray | int) -> np.ndarray | float:
 
 
 def train_language_models(labelled: DataFrame) -> LanguageModels:
-    """Models for the languages in ``labelled`` (``doc_id, text, lang``; null languages are skipped).
+    """Models for the languages in ``labelled`` (``text, lang``; null languages are skipped).
 
-    All texts are counted but for a small calibration set, and every sequence they hold enters
-    the models, which grow with the variety of the texts. The rejection limit of each language
-    is one and a half times the excess that 999 of 1000 calibration texts stay below.
+    Every sequence of every text enters the models, which grow with the variety of the texts.
+    The rejection limits come from all texts as well, each judged as if the models had learned
+    from the others only. The limit of each language is one and a half times the excess that 999
+    of 1000 of its texts stay below; texts closer to another language than to their label don't count.
     """
-    rows = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(0.1, CALIBRATION_DOCS / max(1, rows.count()))
-    aside = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    found = map_frames(rows.where(~aside).select("text", "lang"), _count, "lang string, gram long, n long")
+    rows = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    found = map_frames(rows, _count, "lang string, gram long, n long")
     grams = saved(found.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "languages")
-    counts = {}
+    levels = {}
     for lang, part in grams.toPandas().groupby("lang"):
         keys = part["gram"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
-        counts[lang] = keys[order], part["n"].to_numpy(np.int64)[order]
-    if not counts:
+        levels[lang] = levels_of(keys[order], part["n"].to_numpy(np.int64)[order])
+    if not levels:
         return LanguageModels([])
-    models = LanguageModels.of(counts)
-    found = identify_languages(rows.where(aside), models).where("nats IS NOT NULL").select("lang_pred", "nats", "characters").toPandas()
-    models.usual, models.limit = np.zeros(len(counts)), np.full(len(counts), np.inf)
-    for k, lang in enumerate(models.languages):
-        own = found[found["lang_pred"] == lang]
-        if len(own):
-            models.usual[k] = own["nats"].median()
-            excess = (own["nats"] - models.usual[k]) / spread(own["characters"])
-            models.limit[k] = max(LEAST_LIMIT, 1.5 * np.quantile(excess, 0.999))
+    models = LanguageModels.from_levels(levels)
+    shared = labelled.sparkSession.sparkContext.broadcast((models, levels))
+    judged = saved(map_frames(rows, _judge_left_out(shared), "lang string, nats double, spread double"), "languages")
+    # Rounded, so that the different values that a percentile counts stay few.
+    usual = judged.groupBy("lang").agg(F.percentile(F.round("nats", 3), F.lit(0.5)).alias("usual"))
+    excess = F.round((F.col("nats") - F.col("usual")) / F.col("spread"), 3)
+    limits = judged.join(F.broadcast(usual), "lang").groupBy("lang", "usual").agg(F.percentile(excess, F.lit(0.999)).alias("excess"))
+    models.usual, models.limit = np.zeros(len(levels)), np.full(len(levels), np.inf)
+    for row in limits.collect():
+        k = models.languages.index(row["lang"])
+        models.usual[k], models.limit[k] = row["usual"], max(LEAST_LIMIT, 1.5 * row["excess"])
     return models
 
 

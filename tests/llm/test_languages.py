@@ -41,6 +41,31 @@ def test_held_out_accuracy_and_rejection(spark, sf001):
     assert {r["doc_id"] for r in lid.in_known_languages(rows, models).collect()} & {1, 2, 3, 4, 6} == set()
 
 
+def test_texts_are_judged_as_if_left_out():
+    texts = ["the cat sat on the mat", "the dog and the cat", "zebras graze", "the hat"]
+    levels = lid.levels_of(*np.unique(np.concatenate([lid.sequences(t) for t in texts]), return_counts=True))
+    for text in texts:
+        others = np.concatenate([lid.sequences(t) for t in texts if t != text])
+        models = lid.LanguageModels.of({"en": np.unique(others, return_counts=True)})
+        assert np.isclose(lid.nats_without(levels, *np.unique(lid.sequences(text), return_counts=True)), models.nats(lid.sequences(text))[0], atol=1e-4)
+
+
+def test_every_text_counts_for_models_and_limits(spark):
+    words = ["cat", "dog", "mat", "hat", "sun", "tree"]
+    texts = [f"the {a} and the {b} saw a {c}" for a in words for b in words for c in words]
+    texts[100] = "quixotic jackdaws vex my big sphinx of quartz"
+    rows = [(k, text, "en") for k, text in enumerate(texts)]
+    models = lid.train_language_models(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    grams = [lid.sequences(text) for text in texts]
+    expected = lid.LanguageModels.of({"en": np.unique(np.concatenate(grams), return_counts=True)})
+    assert (models.keys[lid.ORDER] == expected.keys[lid.ORDER]).all()
+    levels = lid.levels_of(*np.unique(np.concatenate(grams), return_counts=True))
+    nats = np.array([lid.nats_without(levels, *np.unique(found, return_counts=True)) for found in grams])
+    excess = (nats - np.median(nats)) / lid.spread(np.array([len(found) for found in grams]))
+    assert np.isclose(models.usual[0], np.median(nats), atol=0.001)
+    assert np.isclose(models.limit[0], max(lid.LEAST_LIMIT, 1.5 * np.quantile(excess, 0.999)), atol=0.1)
+
+
 def test_rare_sequences_of_large_languages_count(spark):
     rows = [(k, "the cat " * 150_000 + "zebra", "en") for k in range(2)]
     models = lid.train_language_models(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
