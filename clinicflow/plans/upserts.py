@@ -123,6 +123,8 @@ def upsert(
         version = version_tag(run)
         shown = F.count_if(~F.col(HIDDEN)) if HIDDEN in merged.columns else F.count(F.lit(1))
         # Rows are together by key here; moving them again, by part, would only make fewer files.
+        if stored is None:  # persisted rows come in as many pieces as the shuffle had, however small
+            merged = merged.coalesce(max(count, store.spark.sparkContext.defaultParallelism))
         written = store.write_version(merged.withColumn(PART, part), "silver", table, version, (PART,), shown=shown)
         new = store.read_version("silver", table, version)
         if gated:

@@ -112,6 +112,14 @@ def test_changes_survive_refreshes_and_late_versions(spark):
     assert same(found(), want)
 
 
+def test_first_silver_is_not_scattered_over_small_files(spark):
+    store = LayerStore(spark, fresh_location(spark, "scattered"))
+    rows = spark.range(3000, numPartitions=100).selectExpr("concat('A', id) AS appointment_id", "id AS _ingest_seq")
+    assert upsert(store, RunContext(), rows) == 3000
+    parts, pieces = 16, max(16, spark.sparkContext.defaultParallelism)
+    assert len(store.read_stored("silver", "appointments").inputFiles()) <= parts * pieces
+
+
 def test_huge_amounts_do_not_stop_a_refresh(spark):
     raw = arrivals(spark).withColumn("bill_amount", F.when(F.col("appointment_id") == "A01", "9" * 20).otherwise(F.col("bill_amount")))
     store = LayerStore(spark, fresh_location(spark, "test-huge"))
