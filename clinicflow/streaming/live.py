@@ -48,7 +48,8 @@ def keep_current(
         def arrived(name: str) -> DataFrame | None:
             return batch.where(F.col(name).isNotNull()).select(f"{name}.*") if name in sources else None
 
-        batch.persist()
+        if len(sources) > 1:  # a single source is read once
+            batch.persist()
         records, changed = arrived("appointment"), arrived("change")
         upsert(
             live, RunContext(),
